@@ -17,4 +17,12 @@ collected to the driver except fixed-size parameters and per-partition
 metadata.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside tasks (replays, solvers, the grid reader) travel
+# to the executors by value, so the workers need no install of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["runtime"]
