@@ -16,27 +16,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class Run:
+    """One run's outputs under ``out_dir``: tables are written one by one
+    into fresh folders and become visible together at :meth:`commit`."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark = spark
+        self.out_dir = out_dir.rstrip("/")
+        self.run = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        self.paths: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        path = f"{self.out_dir}/{name}/run-{self.run}"
+        w = df.write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(path)
+        self.paths[name] = path
+        return path
+
+    def commit(self) -> dict[str, str]:
+        record = self.spark.createDataFrame(
+            [(self.run, n, p) for n, p in self.paths.items()],
+            "run string, table_name string, path string")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.out_dir}/_commits/{self.run}")
+        return dict(self.paths)
+
+
 def write_tables(tables: dict[str, DataFrame], out_dir: str,
                  partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Write each DataFrame to ``out_dir/<name>/run-<id>`` as Parquet, then
     commit the run.  Returns the written paths."""
     if not tables:
         return {}
-    run = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    out_dir = out_dir.rstrip("/")
-    paths = {}
+    run = Run(next(iter(tables.values())).sparkSession, out_dir)
     for name, df in tables.items():
-        path = f"{out_dir}/{name}/run-{run}"
-        w = df.write.mode("errorifexists")
-        if partition_by and name in partition_by:
-            w = w.partitionBy(*partition_by[name])
-        w.parquet(path)
-        paths[name] = path
-    spark = next(iter(tables.values())).sparkSession
-    record = spark.createDataFrame([(run, name, p) for name, p in paths.items()],
-                                   "run string, table_name string, path string")
-    record.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/_commits/{run}")
-    return paths
+        run.write(name, df, (partition_by or {}).get(name))
+    return run.commit()
+
+
+def append_once(df: DataFrame, table_dir: str, batch_key: str) -> bool:
+    """Append ``df`` to the table at ``table_dir`` as batch ``batch_key``,
+    unless that batch was already appended.  Returns whether rows were
+    appended.
+
+    The rows go to a fresh attempt folder; the batch counts only once its
+    commit record exists, and a record is never written twice, so a rerun
+    after a stop appends the batch exactly once.
+    """
+    spark = df.sparkSession
+    table_dir = table_dir.rstrip("/")
+    marker = f"{table_dir}/_batches/{batch_key}"
+    if _exists(spark, marker):
+        return False
+    attempt = f"{table_dir}/appended/{batch_key}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(attempt)
+    spark.createDataFrame([(batch_key, attempt)], "batch string, path string") \
+        .coalesce(1).write.mode("errorifexists").json(marker)
+    return True
+
+
+def read_appended(spark: SparkSession, table_dir: str, base: DataFrame) -> DataFrame:
+    """``base`` plus every committed batch appended under ``table_dir``."""
+    table_dir = table_dir.rstrip("/")
+    if not _exists(spark, f"{table_dir}/_batches"):
+        return base
+    marks = spark.read.schema("batch string, path string").json(f"{table_dir}/_batches/*")
+    paths = [r.path for r in marks.collect()]
+    if not paths:
+        return base
+    return base.unionByName(spark.read.schema(base.schema).parquet(*paths))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(conf).exists(hpath)
 
 
 def latest_paths(spark: SparkSession, out_dir: str) -> dict[str, str]:
