@@ -55,34 +55,50 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str,
     return run.commit()
 
 
-def append_once(df: DataFrame, table_dir: str, batch_key: str) -> bool:
-    """Append ``df`` to the table at ``table_dir`` as batch ``batch_key``,
-    unless that batch was already appended.  Returns whether rows were
-    appended.
-
-    The rows go to a fresh attempt folder; the batch counts only once its
-    commit record exists, and a record is never written twice, so a rerun
-    after a stop appends the batch exactly once.
+def committed_batch(spark: SparkSession, table_dir: str, batch_key: str) -> dict[str, str] | None:
+    """Paths written by batch ``batch_key`` under ``table_dir`` if that batch
+    was committed, else None."""
+    marker = f"{table_dir.rstrip('/')}/_batches/{batch_key}"
+    if not _exists(spark, marker):
+        return None
+    rows = spark.read.schema("batch string, name string, path string").json(marker).collect()
+    return {r.name: r.path for r in rows}
+
+
+def append_once(frames: dict[str, DataFrame], table_dir: str, batch_key: str) -> dict[str, str]:
+    """Append a batch of DataFrames under ``table_dir`` exactly once.
+
+    Each frame goes to a fresh attempt folder; the batch counts only once its
+    commit record exists, and a record is never written twice, so a rerun of
+    the same batch after a stop finds the record and writes nothing.  Returns
+    the committed paths (the earlier ones on a rerun).
     """
-    spark = df.sparkSession
+    spark = next(iter(frames.values())).sparkSession
     table_dir = table_dir.rstrip("/")
-    marker = f"{table_dir}/_batches/{batch_key}"
-    if _exists(spark, marker):
-        return False
-    attempt = f"{table_dir}/appended/{batch_key}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(attempt)
-    spark.createDataFrame([(batch_key, attempt)], "batch string, path string") \
-        .coalesce(1).write.mode("errorifexists").json(marker)
-    return True
-
-
-def read_appended(spark: SparkSession, table_dir: str, base: DataFrame) -> DataFrame:
-    """``base`` plus every committed batch appended under ``table_dir``."""
+    done = committed_batch(spark, table_dir, batch_key)
+    if done is not None:
+        return done
+    attempt = uuid.uuid4().hex[:8]
+    paths = {}
+    for name, df in frames.items():
+        path = f"{table_dir}/{name}/{batch_key}-{attempt}"
+        df.write.mode("errorifexists").parquet(path)
+        paths[name] = path
+    spark.createDataFrame([(batch_key, n, p) for n, p in paths.items()],
+                          "batch string, name string, path string") \
+        .coalesce(1).write.mode("errorifexists").json(f"{table_dir}/_batches/{batch_key}")
+    return paths
+
+
+def read_appended(spark: SparkSession, table_dir: str, name: str, base: DataFrame) -> DataFrame:
+    """``base`` plus the ``name`` frames of every committed batch under
+    ``table_dir``."""
     table_dir = table_dir.rstrip("/")
     if not _exists(spark, f"{table_dir}/_batches"):
         return base
-    marks = spark.read.schema("batch string, path string").json(f"{table_dir}/_batches/*")
-    paths = [r.path for r in marks.collect()]
+    marks = spark.read.schema("batch string, name string, path string") \
+        .json(f"{table_dir}/_batches/*")
+    paths = [r.path for r in marks.where(F.col("name") == name).collect()]
     if not paths:
         return base
     return base.unionByName(spark.read.schema(base.schema).parquet(*paths))
