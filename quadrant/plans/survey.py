@@ -232,3 +232,27 @@ FROM labour_survey
 WHERE log_wage IS DISTINCT FROM 0 AND sex IS DISTINCT FROM 3 AND age BETWEEN 15 AND 60
   AND edu_years IS NOT NULL AND log_wage IS NOT NULL
 """
+
+
+# The survey file's original headers and the names used here.
+SURVEY_HEADERS = {
+    "Sex": "sex",
+    "Age": "age",
+    "No. of years in Formal Education": "edu_years",
+    "Log(Wages)": "log_wage",
+    "Sector": "sector_code",
+    "Social Group": "social_group_code",
+    "(Principal) No. Of Workers In The Enterprise": "workers_raw",
+    "Occupation Code (NCO)": "occupation_raw",
+}
+
+SURVEY_SCHEMA = "row_id bigint, hh_id bigint, person_no int, sex int, age int, " \
+    "edu_years double, log_wage double, sector_code int, social_group_code int, " \
+    "workers_raw string, occupation_raw string"
+
+
+def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The survey as exported to CSV with its original headers."""
+    from pyspark.sql.types import _parse_datatype_string
+    from quadrant.sources.csv import read_csv
+    return read_csv(spark, path, SURVEY_HEADERS, _parse_datatype_string(SURVEY_SCHEMA))
