@@ -65,20 +65,25 @@ def kernel_density(df: DataFrame, value: str, group: str, points: int = 200,
     bandwidth ``h = s * n^(-1/5)`` (s the sample standard deviation), and the
     curve scaled to a ``bins``-bin histogram's counts.
 
-    Groups with fewer than two values or zero variance give no rows.  Each
-    value contributes to every point inside the task that reads it and the
-    contributions are combined by a partial aggregation, so the shuffle
-    carries ``points`` rows per group and task, not per value.
+    Groups with fewer than two values or zero variance give no rows.  Values
+    are first counted per distinct value (partial aggregation); each distinct
+    value then contributes to every point and the contributions are combined
+    by a partial aggregation, so the shuffle carries ``points`` rows per
+    group and task, not per value.
     """
     st = (_range_stats(df.where(F.col(value).isNotNull()), group, value)
           .where((F.col("_n") >= 2) & (F.col("_sd") > 0))
           .withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
+    # Equal values contribute equal kernels: weight each distinct value by how
+    # often it occurs, so the explode is over distinct values, not rows.
+    distinct = (df.where(F.col(value).isNotNull())
+                .groupBy(group, value).agg(F.count(F.lit(1)).alias("_w")))
     x = F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / F.lit(points - 1)
     z = (x - F.col(value)) / F.col("_h")
-    sums = (df.where(F.col(value).isNotNull()).join(st, group)
-            .select(group, value, "_min", "_max", "_h",
+    sums = (distinct.join(st, group)
+            .select(group, value, "_w", "_min", "_max", "_h",
                     F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-            .groupBy(group, "point").agg(F.sum(F.exp(-0.5 * z * z)).alias("_k")))
+            .groupBy(group, "point").agg(F.sum(F.col("_w") * F.exp(-0.5 * z * z)).alias("_k")))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
     dens = F.col("_k") / norm
     return (sums.join(st, group)

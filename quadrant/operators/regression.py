@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadrant.operators import sequential
+from quadrant.runtime import ensure_checkpoint_dir
 
 CONST = "const"
 
@@ -230,7 +231,11 @@ def ols_fit(df: DataFrame, y: str, xs: list[str], by: list[str] = (),
     schema = T.StructType(
         by_fields + [T.StructField(n, t) for n, t in FIT_FIELDS]
         + [T.StructField(a, T.ArrayType(T.DoubleType())) for a in ARRAY_FIELDS])
-    return mom.mapInPandas(partial(_fit_rows, by=by, k=len(xs) + 1), schema)
+    fit = mom.mapInPandas(partial(_fit_rows, by=by, k=len(xs) + 1), schema)
+    # One row per group, read by several reports: computed once and kept in
+    # the shared checkpoint folder rather than re-aggregated from the rows.
+    ensure_checkpoint_dir(df.sparkSession)
+    return fit.checkpoint(eager=True)
 
 
 def coefficient_table(fit: DataFrame, xs: list[str], keys: list[str]) -> DataFrame:
@@ -306,7 +311,7 @@ def durbin_watson_parts(resid: DataFrame, keys: list[str], order: list[str]) ->
     key = "_grp"
     r = resid.select(F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys]).alias(key),
                      *keys, *order, "residual")
-    ordered = sequential.order_by_range(r, [key] + order + ["residual"])
+    ordered = sequential.order_by_range(r, [key] + order + ["residual"], pin=False)
     parts = ordered.mapInPandas(partial(_slice_diffs, key=key), T.StructType([
         T.StructField("_slice", T.IntegerType()), T.StructField(key, T.StringType()),
         T.StructField("first_e", T.DoubleType()), T.StructField("last_e", T.DoubleType()),

@@ -41,23 +41,27 @@ SLICE = "_slice"
 
 
 def order_by_range(df: DataFrame, keys: list[str],
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, pin: bool = True) -> DataFrame:
     """Range-partition ``df`` on ``keys``, sort each partition and checkpoint
     it to the shared checkpoint folder.
 
-    Each row carries its slice number in ``_slice``.  The checkpoint pins the
+    Each row carries its slice number in ``_slice``.  With ``pin`` (for
+    results read by several passes) the checkpoint pins the
     sampled range bounds, so every later pass sees the same slices, and cuts
     the lineage so a lost executor recomputes only from the checkpoint.  The
     slice number is stored rather than read from the task, whose partition
     index shifts when the plan is unioned with another.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     cols = [F.col(k) for k in keys]
     parted = (df.repartitionByRange(partitions, *cols) if partitions
               else df.repartitionByRange(*cols))
-    return (parted.sortWithinPartitions(*cols)
-            .withColumn(SLICE, F.spark_partition_id())
-            .checkpoint(eager=True))
+    out = parted.sortWithinPartitions(*cols).withColumn(SLICE, F.spark_partition_id())
+    if not pin:
+        # A single pass reads each slice once; within one job the range
+        # bounds are fixed, so nothing needs pinning.
+        return out
+    ensure_checkpoint_dir(df.sparkSession)
+    return out.checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------- queue replay

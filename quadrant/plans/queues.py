@@ -116,7 +116,7 @@ def queue_report(log: DataFrame, out_dir: str, servers: int = RUNWAYS,
     jobs = spark.read.parquet(staged)
     util = queues.server_utilization(jobs, horizon_us)
     waits = queues.wait_minutes(jobs)
-    versioned.write_tables({
+    _write_concurrently({
         "queue_job_table": queues.queue_durations(jobs),
         "server_utilization": util,
         "wait_histogram": distributions.histogram(waits, "w", "queue_id"),
@@ -131,6 +131,17 @@ def queue_report(log: DataFrame, out_dir: str, servers: int = RUNWAYS,
         "utilization", "rho", F.col("wq_min").alias("wq_theory_min"))
 
 
+def _write_concurrently(tables: dict[str, DataFrame], out_dir: str, parallel: int = 6) -> None:
+    """Write independent report tables as concurrent Spark jobs, then commit
+    them as one run."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    run = versioned.Run(next(iter(tables.values())).sparkSession, out_dir)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(lambda kv: run.write(*kv), tables.items()))
+    run.commit()
+
+
 def runway_queue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue_report(_log(spark, data_dir), scratch_path(spark, "runway-report"))
 

@@ -196,3 +196,46 @@ def test_erlang_c_matches_sql(spark, data_root, folder):
     from tests.compare import assert_same_rows
     d = os.path.join(data_root, folder)
     assert_same_rows(plans.erlang_c(spark, d), plans.MM2_THEORY_PER_QUEUE_SQL, d)
+
+
+def test_hot_queue_split_across_many_slices(spark):
+    # Made-up log: one queue holds far more than a third of all jobs, at high load.
+    import random
+    rng = random.Random(7)
+    rows, t = [], 0
+    for j in range(6000):
+        t += int(rng.expovariate(1 / 50)) * 1_000_000
+        rows.append((1, j, t, int(rng.expovariate(1 / 85)) * 1_000_000))
+    for q in (2, 3):
+        for j in range(500):
+            rows.append((q, 10_000 * q + j, j * 90_000_000, 60_000_000))
+    df = spark.createDataFrame(rows, "queue_id long, job_id long, arrival_us long, service_us long")
+    ordered = sequential.order_jobs(df, partitions=24)
+    slices = ordered.where("queue_id = 1").select("_slice").distinct().count()
+    assert slices > 10
+    got = {r.job_id: (r.queue_id, r.server, r.start_us, r.completion_us, r.seq)
+           for r in queues.assign_servers(df, 2, ordered=ordered).collect()}
+    want = brute_force([(q, j, a, s, 0) for q, j, a, s in rows], 2)
+    assert got == want
+
+
+try:
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+except ImportError:  # hypothesis is optional
+    given = None
+
+if given is not None:
+    jobs_strategy = st.lists(
+        st.tuples(st.integers(0, 2), st.integers(0, 40), st.integers(0, 12)),
+        min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None)
+    @given(jobs=jobs_strategy, servers=st.integers(1, 3), parts=st.integers(1, 7))
+    def test_replay_property(spark, jobs, servers, parts):
+        rows = [(q, i, a * MIN, s * MIN) for i, (q, a, s) in enumerate(jobs)]
+        df = spark.createDataFrame(rows, "queue_id long, job_id long, arrival_us long, service_us long")
+        got = {r.job_id: (r.queue_id, r.server, r.start_us, r.completion_us, r.seq)
+               for r in queues.assign_servers(df, servers,
+                                              ordered=sequential.order_jobs(df, partitions=parts)).collect()}
+        assert got == brute_force([(q, j, a, s, 0) for q, j, a, s in rows], servers)
