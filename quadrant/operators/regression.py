@@ -181,7 +181,7 @@ def _solve_one(n: int, means, cov, k: int):
     return coef, xtx_inv, rank, rss, tss, cond
 
 
-def _fit_rows(batches, by: list[str], k: int):
+def _fit_rows(batches, by: list[str]):
     nan = float("nan")
     for pdf in batches:
         out = []
@@ -190,7 +190,8 @@ def _fit_rows(batches, by: list[str], k: int):
             n = int(row.n)
             if n == 0:
                 continue
-            coef, xtx_inv, rank, rss, tss, cond = _solve_one(n, row.means, row.cov, k)
+            coef, xtx_inv, rank, rss, tss, cond = _solve_one(n, row.means, row.cov,
+                                                             len(row.means))
             df_resid = n - rank
             df_model = rank - 1
             s2 = rss / df_resid if df_resid > 0 else nan
@@ -220,24 +221,55 @@ def _fit_rows(batches, by: list[str], k: int):
             yield pd.DataFrame(out)
 
 
-def ols_fit(df: DataFrame, y: str, xs: list[str], by: list[str] = (),
-            min_rows: int = 1) -> DataFrame:
-    """Fit ``y`` on an intercept and ``xs`` (per group of ``by``): one row per
-    group with the coefficient arrays (intercept first) and fit statistics.
-    Groups with fewer than ``min_rows`` rows are left out."""
-    by = list(by)
-    mom = ols_moments(df, y, xs, by).where(F.col("n") >= F.lit(max(min_rows, 1)))
+def _solve(mom: DataFrame, by: list[str]) -> DataFrame:
     by_fields = [f for f in mom.schema.fields if f.name in by]
     schema = T.StructType(
         by_fields + [T.StructField(n, t) for n, t in FIT_FIELDS]
         + [T.StructField(a, T.ArrayType(T.DoubleType())) for a in ARRAY_FIELDS])
-    fit = mom.mapInPandas(partial(_fit_rows, by=by, k=len(xs) + 1), schema)
+    fit = mom.mapInPandas(partial(_fit_rows, by=by), schema)
     # One row per group, read by several reports: computed once and kept in
     # the shared checkpoint folder rather than re-aggregated from the rows.
-    ensure_checkpoint_dir(df.sparkSession)
+    ensure_checkpoint_dir(mom.sparkSession)
     return fit.checkpoint(eager=True)
 
 
+def ols_fit(df: DataFrame, y: str, xs: list[str], by: list[str] = (),
+            min_rows: int = 1) -> DataFrame:
+    """Fit ``y`` on an intercept and ``xs`` (per group of ``by``): one row per
+    group with the coefficient arrays (intercept first) and fit statistics.
+    Groups with fewer than ``min_rows`` rows are left out."""
+    by = list(by)
+    mom = ols_moments(df, y, xs, by).where(F.col("n") >= F.lit(max(min_rows, 1)))
+    return _solve(mom, by)
+
+
+def complete(cols: list[str]) -> Column:
+    """True where none of ``cols`` is missing (NULL or NaN)."""
+    cond = F.lit(True)
+    for c in cols:
+        v = F.col(c).cast("double")
+        cond = cond & v.isNotNull() & ~F.isnan(v)
+    return cond
+
+
+def ols_fit_models(df: DataFrame, y: str, models: dict[str, list[str]]) -> DataFrame:
+    """Fit several models of ``y``, each on its own complete rows, from one
+    pass over ``df``: every model's moments are conditional aggregates over
+    the rows complete for it.  One row per model (column ``model``)."""
+    parts = []
+    for name, xs in models.items():
+        v = list(xs) + [y]
+        ok = complete(v)
+        cols = [F.when(ok, F.col(c).cast("double")) for c in v]
+        parts.append(F.struct(
+            F.lit(name).alias("model"),
+            F.count(F.when(ok, F.lit(1))).alias("n"),
+            F.array(*[F.avg(c) for c in cols]).alias("means"),
+            F.array(*[F.covar_pop(cols[i], cols[j]) for i, j in _pairs(len(v))]).alias("cov")))
+    mom = df.agg(F.array(*parts).alias("_m")).select(F.inline("_m"))
+    return _solve(mom, ["model"])
+
+
 def coefficient_table(fit: DataFrame, xs: list[str], keys: list[str]) -> DataFrame:
     """One row per group and term: coefficient with standard error, t, p and
     the 95% interval."""
@@ -291,12 +323,29 @@ def _omnibus(n: float, skew: float, kurt: float):
     return k2, math.exp(-k2 / 2.0)
 
 
-@F.pandas_udf(T.StructType([T.StructField("omnibus", T.DoubleType()),
-                            T.StructField("omnibus_pvalue", T.DoubleType())]))
-def _omnibus_udf(n: pd.Series, skew: pd.Series, kurt: pd.Series) -> pd.DataFrame:
-    res = [_omnibus(float(a), float(b), float(c)) for a, b, c in zip(n, skew, kurt)]
-    return pd.DataFrame({"omnibus": [r[0] for r in res],
-                         "omnibus_pvalue": [r[1] for r in res]})
+def omnibus_columns(n: Column, skew: Column, kurt: Column) -> tuple[Column, Column]:
+    """D'Agostino and Pearson's K^2 and its chi-square(2) tail as column
+    expressions (the skewness and kurtosis tests combined); NULL under 8
+    rows."""
+    y = skew * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
+    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
+             / ((n - 2) * (n + 5) * (n + 7) * (n + 9)))
+    w2 = F.sqrt(2 * (beta2 - 1)) - 1
+    delta = 1 / F.sqrt(0.5 * F.log(w2))
+    alpha = F.sqrt(2.0 / (w2 - 1))
+    y = F.when(y == 0, F.lit(1.0)).otherwise(y)
+    zs = delta * F.log(y / alpha + F.sqrt((y / alpha) ** 2 + 1))
+    e = 3.0 * (n - 1) / (n + 1)
+    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
+    x = (kurt - e) / F.sqrt(var)
+    sb1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
+           * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))))
+    a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + F.sqrt(1 + 4.0 / (sb1 * sb1)))
+    denom = 1 + x * F.sqrt(2 / (a - 4.0))
+    term2 = F.signum(denom) * F.pow(F.abs((1 - 2.0 / a) / denom), 1 / 3.0)
+    zk = ((1 - 2 / (9.0 * a)) - term2) / F.sqrt(2 / (9.0 * a))
+    k2 = F.when((n >= 8) & (denom != 0), zs * zs + zk * zk)
+    return k2, F.exp(-k2 / 2.0)
 
 
 def durbin_watson_parts(resid: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -361,13 +410,12 @@ def residual_diagnostics(resid: DataFrame, fit: DataFrame, keys: list[str],
         F.sum(F.col("residual") * F.col("residual")).alias("_ss"))
     jb = F.col("_n") / 6.0 * (F.col("skew") ** 2 + (F.col("kurtosis") - 3.0) ** 2 / 4.0)
     dw = durbin_watson_parts(resid, keys, order)
+    k2, k2_p = omnibus_columns(F.col("_n").cast("double"), F.col("skew"), F.col("kurtosis"))
     out = (mom.join(dw, keys).join(fit.select(*keys, "condition_number"), keys)
-           .withColumn("jarque_bera", jb)
-           .withColumn("_omni", _omnibus_udf(F.col("_n").cast("double"), "skew", "kurtosis")))
+           .withColumn("jarque_bera", jb))
     return out.select(*keys, "skew", "kurtosis", "jarque_bera",
                       F.exp(-F.col("jarque_bera") / 2.0).alias("jb_pvalue"),
-                      F.col("_omni.omnibus").alias("omnibus"),
-                      F.col("_omni.omnibus_pvalue").alias("omnibus_pvalue"),
+                      k2.alias("omnibus"), k2_p.alias("omnibus_pvalue"),
                       (F.col("dw_num") / F.col("_ss")).alias("durbin_watson"),
                       "condition_number")
 

@@ -50,15 +50,14 @@ def model_rows(flagged: DataFrame, terms: list[str], keep=("row_id",)) -> DataFr
 
 
 def fit_models(flagged: DataFrame, missing: list[str], models=None) -> dict[str, DataFrame]:
-    """Fit every model whose terms are all present; one fit row per model."""
+    """Fit every model whose terms are all present, all in one pass over the
+    sample; one fit row per model."""
     models = MODELS if models is None else models
-    fits = {}
-    for name, terms in models.items():
-        if any(t not in flagged.columns for t in terms):
-            continue
-        fit = regression.ols_fit(model_rows(flagged, terms), RESPONSE, terms)
-        fits[name] = fit.withColumn("model", F.lit(name))
-    return fits
+    present = {n: t for n, t in models.items() if all(c in flagged.columns for c in t)}
+    if not present:
+        return {}
+    fit = regression.ols_fit_models(flagged, RESPONSE, present)
+    return {name: fit.where(F.col("model") == name) for name in present}
 
 
 def _fits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
@@ -124,13 +123,23 @@ def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_diagnostics(flagged: DataFrame, fits: dict) -> DataFrame:
-    parts = []
+    """Residual diagnostics of every fitted model from one pass: each row
+    yields one residual per model it is complete for (the few coefficients
+    are inlined as literals), then all models are summarised together."""
+    entries = []
     for name, fit in fits.items():
         terms = MODELS[name]
-        rows = model_rows(flagged, terms).withColumn("model", F.lit(name))
-        resid = regression.predictions(rows, fit, RESPONSE, terms, keys=["model"])
-        parts.append(regression.residual_diagnostics(resid, fit, ["model"], ["row_id"]))
-    return _union(parts)
+        coef = fit.select("coef").first()[0]
+        fitted = F.lit(coef[0])
+        for b, t in zip(coef[1:], terms):
+            fitted = fitted + F.lit(b) * F.col(t).cast("double")
+        ok = regression.complete(terms + [RESPONSE])
+        entries.append(F.when(ok, F.struct(F.lit(name).alias("model"),
+                                           (F.col(RESPONSE) - fitted).alias("residual"))))
+    resid = (flagged.select("row_id", F.explode(F.array_compact(F.array(*entries))).alias("_r"))
+             .select("row_id", "_r.model", "_r.residual"))
+    return regression.residual_diagnostics(resid, _union(list(fits.values())), ["model"],
+                                           ["row_id"])
 
 
 def ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
