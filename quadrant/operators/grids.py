@@ -144,6 +144,20 @@ def rainfall_frames(slices: DataFrame, first: int = 1, last: int = 365,
         "frame", sqrt_scale(F.col("value"), lo, hi).alias("intensity"))
 
 
+def sort_by_date(frames: DataFrame) -> DataFrame:
+    """Rows in ascending date order (cells in coordinate order within a
+    day), a range-partitioned global sort."""
+    return frames.orderBy("date", "longitude", "latitude")
+
+
+def stack_slices(tables: list[DataFrame]) -> DataFrame:
+    """Append slice or long tables from several sources, keeping repeats."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out
+
+
 def clip_bbox(frames: DataFrame, lon=(68.0, 98.0), lat=(8.0, 38.0)) -> DataFrame:
     """Rows inside a longitude/latitude box, both ends included."""
     return frames.where(F.col("longitude").between(*lon) & F.col("latitude").between(*lat))

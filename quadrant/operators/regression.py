@@ -282,11 +282,21 @@ def coefficient_table(fit: DataFrame, xs: list[str], keys: list[str]) -> DataFra
 
 def predictions(df: DataFrame, fit: DataFrame, y: str, xs: list[str],
                 keys: list[str] = ()) -> DataFrame:
-    """``fitted`` and ``residual`` for every row, with the fit joined on
-    ``keys`` (or, with no keys, the single fit as a one-row broadcast)."""
+    """``fitted`` and ``residual`` for every row.
+
+    With no ``keys`` the fit is one row: its few coefficients are read once
+    and written into the expression as literals, so scoring is a narrow
+    projection.  With ``keys`` (one fit per group) the coefficients are
+    joined on the keys; adaptive execution broadcasts them when the number
+    of groups is small."""
     keys = list(keys)
-    coef = fit.select(*keys, "coef")
-    j = df.join(F.broadcast(coef), keys) if keys else df.crossJoin(F.broadcast(coef.limit(1)))
+    if not keys:
+        coef = fit.select("coef").first()[0]
+        fitted = F.lit(coef[0])
+        for b, x in zip(coef[1:], xs):
+            fitted = fitted + F.lit(b) * F.col(x)
+        return df.withColumn("fitted", fitted).withColumn("residual", F.col(y) - F.col("fitted"))
+    j = df.join(fit.select(*keys, "coef"), keys)
     fitted = F.col("coef")[0]
     for i, x in enumerate(xs, start=1):
         fitted = fitted + F.col("coef")[i] * F.col(x)

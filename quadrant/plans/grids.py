@@ -87,7 +87,7 @@ def rainfall_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     back from what was written."""
     path = write_frames(_frames(spark, data_dir), scratch_path(spark, "rainfall-frames"))
     cols = ["longitude", "latitude", "date", "date_label", "rainfall", "frame", "intensity"]
-    return spark.read.parquet(path).select(*cols).orderBy("date", "longitude", "latitude")
+    return grids.sort_by_date(spark.read.parquet(path).select(*cols))
 
 
 # Reference SQL (DuckDB) for the grid jobs.
