@@ -108,6 +108,37 @@ def _queue_stats(replayed: DataFrame) -> DataFrame:
                  F.avg("service_us").alias("mean_service_us")))
 
 
+def busy_periods(replayed: DataFrame) -> DataFrame:
+    """Per queue, the busy periods of the replay: maximal spans during which
+    at least one job is waiting or in service, the unit in which waits build
+    up.  Each row is one period: the queue position (``seq``) of its first
+    job, its start (that job's arrival) and end (the latest completion),
+    length, jobs, longest wait, total service and
+    the mean number of busy servers over the period (null for a period of
+    length zero).
+
+    The jobs are labelled by one ordered scan split across tasks
+    (:func:`sequential.busy_period_starts`), then the periods are a plain
+    aggregation with partial aggregation, so a queue that never empties
+    still spreads over every task that holds its jobs.
+    """
+    labelled = sequential.busy_period_starts(replayed)
+    minute = F.lit(float(US_PER_MINUTE))
+    per = (labelled.groupBy("queue_id", "first_seq")
+           .agg(F.count(F.lit(1)).alias("jobs"),
+                F.min("arrival_us").alias("start_us"),
+                F.max("completion_us").alias("end_us"),
+                F.max(F.col("start_us") - F.col("arrival_us")).alias("_max_wait"),
+                F.sum("service_us").alias("_service")))
+    length = F.col("end_us") - F.col("start_us")
+    return per.select(
+        "queue_id", "first_seq", "start_us", "end_us",
+        (length / minute).alias("length_min"), "jobs",
+        (F.col("_max_wait") / minute).alias("max_wait_min"),
+        (F.col("_service") / minute).alias("service_min"),
+        F.when(length > 0, F.col("_service") / length).alias("mean_busy_servers"))
+
+
 def queue_summary(replayed: DataFrame, servers: int, horizon_us: int) -> DataFrame:
     """Per queue: jobs, jobs per hour, mean and maximum wait in minutes with
     their printed labels, and total service over ``servers * horizon``."""

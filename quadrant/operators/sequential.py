@@ -301,3 +301,109 @@ def running_sum(ordered: DataFrame, group: str, value: str, out: str) -> DataFra
                           + [T.StructField(out, T.LongType())])
     return ordered.mapInPandas(
         partial(_slice_running, group=group, value=value, out=out, offsets=offsets), schema)
+
+
+# ----------------------------------------------------------- busy periods
+
+BUSY_SUMMARY = T.StructType([
+    T.StructField("pid", T.IntegerType()),
+    T.StructField("first_queue", T.LongType()),
+    T.StructField("last_queue", T.LongType()),
+    T.StructField("last_max", T.LongType()),
+    T.StructField("last_start", T.LongType()),
+    T.StructField("last_start_arrival", T.LongType()),
+])
+
+
+def _label_periods(pdf: pd.DataFrame, carry):
+    """Busy-period starts of one sorted batch.
+
+    ``carry`` is ``(queue, latest completion so far, seq of the current
+    period's first job)`` for the queue the batch may continue.  A job starts
+    a period when it arrives at or after every earlier completion of its
+    queue.  Returns, per row, the seq and arrival of its period's first job
+    (as seen from ``carry``), and the inclusive running maximum of
+    completions.
+    """
+    q = pdf["queue_id"].to_numpy()
+    done = pd.Series(pdf["completion_us"].to_numpy(), dtype="Int64")
+    arr = pd.Series(pdf["arrival_us"].to_numpy(), dtype="Int64")
+    seq = pd.Series(pdf["seq"].to_numpy(), dtype="Int64")
+    running = done.groupby(q).cummax()
+    before = running.groupby(q).shift(1)
+    head = None
+    if carry is not None:
+        head = q == carry[0]
+        before = before.mask(head & (before.isna() | (before < carry[1])), carry[1])
+    opens = before.isna() | (arr >= before)
+    first_seq = seq.where(opens).groupby(q).ffill()
+    first_arr = arr.where(opens).groupby(q).ffill()
+    if head is not None:
+        first_seq = first_seq.mask(head & first_seq.isna(), carry[2])
+        running = running.mask(head & (running < carry[1]), carry[1])
+    return first_seq, first_arr, running
+
+
+def _busy_pass(batches, incoming: dict, emit: bool):
+    pid = None
+    carry = None
+    first = None
+    last_arr = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if pid is None:
+            pid = int(pdf[SLICE].iloc[0])
+            carry = incoming.get(pid)
+            first = int(pdf["queue_id"].iloc[0])
+        first_seq, first_arr, running = _label_periods(pdf, carry)
+        last_q = int(pdf["queue_id"].iloc[-1])
+        if carry is None or carry[0] != last_q or not pd.isna(first_arr.iloc[-1]):
+            last_arr = first_arr.iloc[-1]
+        carry = (last_q, int(running.iloc[-1]), int(first_seq.iloc[-1]))
+        if emit:
+            yield pdf.drop(columns=[SLICE]).assign(
+                first_seq=first_seq.to_numpy(dtype=np.int64))
+    if not emit and pid is not None:
+        yield pd.DataFrame({"pid": [pid], "first_queue": [first], "last_queue": [carry[0]],
+                            "last_max": [carry[1]], "last_start": [carry[2]],
+                            "last_start_arrival": [int(last_arr)]})
+
+
+def busy_period_starts(replayed: DataFrame) -> DataFrame:
+    """Label every replayed job with ``first_seq``, the ``seq`` of the job
+    that opened its queue's busy period.
+
+    A busy period is a maximal span during which the queue holds at least
+    one job; a new one opens at a job arriving at or after the completion of
+    every earlier job of its queue (so a period can have length zero).
+    ``replayed`` is the output of :func:`replay_ordered`, still
+    range-partitioned and sorted on the job order, so the labelling is one
+    scan of each slice: a summary pass gives each slice's end state (latest
+    completion and current period of its last queue), states are chained
+    across slices on the driver, and an output pass labels the rows.  A
+    slice's start state changes its rows only through the carried
+    completion, so one summary pass is exact: the slice's last period opener
+    is its own last candidate if that arrives at or after the carried
+    completion, else the carried one.
+    """
+    ensure_checkpoint_dir(replayed.sparkSession)
+    sliced = replayed.select("queue_id", "job_id", "seq", "arrival_us", "service_us",
+                             "start_us", "completion_us",
+                             F.spark_partition_id().alias(SLICE)).checkpoint(eager=True)
+    summaries = sliced.mapInPandas(partial(_busy_pass, incoming={}, emit=False),
+                                   BUSY_SUMMARY).collect()
+    incoming = {}
+    carry = None
+    for r in sorted(summaries, key=lambda r: r["pid"]):
+        if carry is not None and carry[0] == r["first_queue"]:
+            incoming[r["pid"]] = carry
+            if r["first_queue"] == r["last_queue"]:
+                opener = (r["last_start"] if r["last_start_arrival"] >= carry[1]
+                          else carry[2])
+                carry = (carry[0], max(carry[1], r["last_max"]), opener)
+                continue
+        carry = (r["last_queue"], r["last_max"], r["last_start"])
+    schema = T.StructType([f for f in sliced.schema.fields if f.name != SLICE]
+                          + [T.StructField("first_seq", T.LongType())])
+    return sliced.mapInPandas(partial(_busy_pass, incoming=incoming, emit=True), schema)

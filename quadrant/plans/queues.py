@@ -76,6 +76,10 @@ def servers_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.servers_what_if(_log(spark, data_dir), WHAT_IF_SERVERS, HORIZON_US)
 
 
+def queue_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return queues.busy_periods(_replayed(spark, data_dir))
+
+
 def wait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.histogram(queues.wait_minutes(_replayed(spark, data_dir)),
                                    "w", "queue_id", bins=15)

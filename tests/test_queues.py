@@ -239,3 +239,82 @@ if given is not None:
                for r in queues.assign_servers(df, servers,
                                               ordered=sequential.order_jobs(df, partitions=parts)).collect()}
         assert got == brute_force([(q, j, a, s, 0) for q, j, a, s in rows], servers)
+
+
+def brute_force_periods(replay, arrivals):
+    """Busy periods by a plain scan of each queue's replay in job order,
+    keyed by (queue, seq of the period's first job)."""
+    out = {}
+    by_q = {}
+    for j, (q, _srv, st, done, n) in replay.items():
+        by_q.setdefault(q, []).append((n, j, st, done))
+    for q, rows in by_q.items():
+        latest = None
+        cur = None
+        for n, j, st, done in sorted(rows):
+            arrival = arrivals[j]
+            if latest is None or arrival >= latest:
+                cur = n
+                out[(q, cur)] = [arrival, 0, 0]
+            p = out[(q, cur)]
+            p[1] = max(p[1], done)
+            p[2] += 1
+            latest = done if latest is None else max(latest, done)
+    return {k: (v[1], v[2]) for k, v in out.items()}
+
+
+def test_busy_periods_known_case(spark):
+    rep = queues.assign_servers(small_jobs(spark), 2)
+    got = {(r.start_us // MIN, r.end_us // MIN, r.jobs, r.max_wait_min)
+           for r in queues.busy_periods(rep).collect()}
+    # jobs 1-4 overlap until minute 11; job 5 arrives to an empty queue
+    assert got == {(0, 11, 4, 3.0), (61, 131, 1, 0.0)}
+
+
+def test_busy_periods_touching_and_zero_length_jobs(spark):
+    # Made-up queue: a job arriving exactly at the last completion opens a new
+    # period; zero-length jobs make periods of length zero.
+    rows = [(1, 1, 0, 10), (1, 2, 10, 0), (1, 3, 10, 5), (1, 4, 12, 1), (1, 5, 30, 0)]
+    df = spark.createDataFrame([(q, j, a * MIN, s * MIN) for q, j, a, s in rows],
+                               "queue_id long, job_id long, arrival_us long, service_us long")
+    got = {(r.start_us // MIN, r.end_us // MIN, r.jobs, r.mean_busy_servers)
+           for r in queues.busy_periods(queues.assign_servers(df, 1)).collect()}
+    assert got == {(0, 10, 1, 1.0), (10, 10, 1, None), (10, 16, 2, 1.0), (30, 30, 1, None)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_busy_periods_match_brute_force_across_slices(spark, data_root, folder):
+    log = spark.read.parquet(os.path.join(data_root, folder, "runway_log.parquet"))
+    rows = [tuple(r) for r in log.select("queue_id", "job_id", "arrival_us", "service_us",
+                                         "recorded_at").collect()]
+    replay = brute_force(rows, 2)
+    jobs = queues.distinct_jobs(log)
+    want = brute_force_periods(replay, {r.job_id: r.arrival_us for r in jobs.collect()})
+    ordered = sequential.order_jobs(jobs, partitions=29)
+    got = {(r.queue_id, r.first_seq): (r.end_us, r.jobs)
+           for r in queues.busy_periods(queues.assign_servers(jobs, 2, ordered=ordered)).collect()}
+    assert got == want
+
+
+def test_busy_periods_of_a_hot_queue_span_slices(spark):
+    # Made-up log: one heavily loaded queue whose periods cross slice edges.
+    import random
+    rng = random.Random(11)
+    rows, t = [], 0
+    for j in range(4000):
+        t += int(rng.expovariate(1 / 50)) * 1_000_000
+        rows.append((1, j, t, int(rng.expovariate(1 / 95)) * 1_000_000))
+    rows += [(2, 90_000 + j, j * 40_000_000, 0) for j in range(300)]
+    df = spark.createDataFrame(rows, "queue_id long, job_id long, arrival_us long, service_us long")
+    ordered = sequential.order_jobs(df, partitions=31)
+    replay = brute_force([(q, j, a, s, 0) for q, j, a, s in rows], 2)
+    want = brute_force_periods(replay, {j: a for _q, j, a, _s in rows})
+    # small Arrow batches, so state also carries between batches of a slice
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        got = {(r.queue_id, r.first_seq): (r.end_us, r.jobs)
+               for r in queues.busy_periods(queues.assign_servers(df, 2, ordered=ordered)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == want
+    assert max(n for _e, n in got.values()) > 4000 // 31
