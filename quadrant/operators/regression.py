@@ -125,16 +125,57 @@ def _pairs(k: int):
     return [(i, j) for i in range(k) for j in range(i, k)]
 
 
+def _pilot(df: DataFrame, cols: list[Column], ok: Column) -> list[float]:
+    """The values of one complete row (zeros when there is none), read with
+    a ``limit(1)`` job that stops at the first row found."""
+    row = (df.where(ok).select(*[c.alias(f"_p{i}") for i, c in enumerate(cols)])
+           .limit(1).collect())
+    return [float(v) for v in row[0]] if row else [0.0] * len(cols)
+
+
+def _deviations(df: DataFrame, v: list[str], tag: str) -> tuple[list[Column], list[str]]:
+    """Per row complete in ``v``: each column minus a pilot row's value
+    (NULL on incomplete rows), as named columns ``_d<tag>_<i>``."""
+    cols = [F.col(c).cast("double") for c in v]
+    ok = complete(v)
+    shift = _pilot(df, cols, ok)
+    names = [f"_d{tag}_{i}" for i in range(len(v))]
+    return ([F.when(ok, c - F.lit(s)).alias(n) for c, s, n in zip(cols, shift, names)],
+            names, shift)
+
+
+def _sum_aggs(names: list[str], tag: str) -> list[Column]:
+    d = [F.col(n) for n in names]
+    return ([F.count(d[0]).alias(f"_n{tag}")]
+            + [F.sum(c).alias(f"_s{tag}_{i}") for i, c in enumerate(d)]
+            + [F.sum(d[i] * d[j]).alias(f"_p{tag}_{i}_{j}") for i, j in _pairs(len(d))])
+
+
+def _moment_columns(k: int, shift: list[float], tag: str) -> list[Column]:
+    """``n``, ``means`` and population ``cov`` from the shifted sums."""
+    n = F.col(f"_n{tag}").cast("double")
+    mean_d = [F.col(f"_s{tag}_{i}") / n for i in range(k)]
+    means = [F.lit(shift[i]) + mean_d[i] for i in range(k)]
+    cov = [F.col(f"_p{tag}_{i}_{j}") / n - mean_d[i] * mean_d[j] for i, j in _pairs(k)]
+    return [F.col(f"_n{tag}").alias("n"), F.array(*means).alias("means"),
+            F.array(*cov).alias("cov")]
+
+
 def ols_moments(df: DataFrame, y: str, xs: list[str], by: list[str] = ()) -> DataFrame:
     """One row per group: ``n``, the means of ``xs + [y]`` and their
-    population covariances (upper triangle, row-major), in one pass."""
+    population covariances (upper triangle, row-major), over the rows where
+    none of them is missing, in one pass.
+
+    The pass sums deviations from one complete row and their products: plain
+    sums, which stay within whole-stage code generation (many covariance
+    aggregates would not) and, being centred near the data, keep the
+    covariances accurate.
+    """
     v = list(xs) + [y]
-    cols = [F.col(c).cast("double") for c in v]
-    aggs = [F.count(F.lit(1)).alias("n"),
-            F.array(*[F.avg(c) for c in cols]).alias("means"),
-            F.array(*[F.covar_pop(cols[i], cols[j]) for i, j in _pairs(len(v))]).alias("cov")]
-    g = df.groupBy(*by) if by else df.groupBy()
-    return g.agg(*aggs)
+    dev, names, shift = _deviations(df, v, "")
+    shifted = df.select(*by, *dev)
+    g = shifted.groupBy(*by) if by else shifted.groupBy()
+    return g.agg(*_sum_aggs(names, "")).select(*by, *_moment_columns(len(v), shift, ""))
 
 
 def _solve_one(n: int, means, cov, k: int):
@@ -254,19 +295,18 @@ def complete(cols: list[str]) -> Column:
 
 def ols_fit_models(df: DataFrame, y: str, models: dict[str, list[str]]) -> DataFrame:
     """Fit several models of ``y``, each on its own complete rows, from one
-    pass over ``df``: every model's moments are conditional aggregates over
-    the rows complete for it.  One row per model (column ``model``)."""
-    parts = []
-    for name, xs in models.items():
-        v = list(xs) + [y]
-        ok = complete(v)
-        cols = [F.when(ok, F.col(c).cast("double")) for c in v]
-        parts.append(F.struct(
-            F.lit(name).alias("model"),
-            F.count(F.when(ok, F.lit(1))).alias("n"),
-            F.array(*[F.avg(c) for c in cols]).alias("means"),
-            F.array(*[F.covar_pop(cols[i], cols[j]) for i, j in _pairs(len(v))]).alias("cov")))
-    mom = df.agg(F.array(*parts).alias("_m")).select(F.inline("_m"))
+    pass over ``df``: every model's shifted sums (see :func:`ols_moments`)
+    are aggregated together over the rows complete for it.  One row per
+    model (column ``model``)."""
+    dev, specs = [], []
+    for m, (name, xs) in enumerate(models.items()):
+        cols, names, shift = _deviations(df, list(xs) + [y], str(m))
+        dev += cols
+        specs.append((name, names, shift, str(m)))
+    sums = df.select(*dev).agg(*[a for _, names, _, tag in specs for a in _sum_aggs(names, tag)])
+    per_model = [F.struct(F.lit(name).alias("model"), *_moment_columns(len(names), shift, tag))
+                 for name, names, shift, tag in specs]
+    mom = sums.select(F.inline(F.array(*per_model)))
     return _solve(mom, ["model"])
 
 
