@@ -144,6 +144,23 @@ def rainfall_frames(slices: DataFrame, first: int = 1, last: int = 365,
         "frame", sqrt_scale(F.col("value"), lo, hi).alias("intensity"))
 
 
+def monthly_totals(slices: DataFrame, first: int = 1, last: int = 365) -> DataFrame:
+    """Per grid cell and calendar month of the study steps: days with a
+    valid reading, wet days (reading above 0), total, mean and largest daily
+    rainfall.  One explode in the scan stage and one aggregation whose
+    partial step folds a task's days together before the shuffle; cells and
+    months are many and even, so no key is hot."""
+    s = _study_slices(slices, first, last)
+    c = cells(s, ["date"]).where(is_valid(F.col("value"), F.col("fill_value")))
+    v = F.col("value")
+    return (c.groupBy(F.year("date").alias("year"), F.month("date").alias("month"),
+                      "longitude", "latitude")
+            .agg(F.count(F.lit(1)).alias("days"),
+                 F.count(F.when(v > 0, F.lit(1))).alias("wet_days"),
+                 F.sum(v).alias("total_mm"), F.avg(v).alias("mean_mm"),
+                 F.max(v).alias("max_mm")))
+
+
 def sort_by_date(frames: DataFrame) -> DataFrame:
     """Rows in ascending date order (cells in coordinate order within a
     day), a range-partitioned global sort."""

@@ -73,6 +73,10 @@ def interpolate_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.interpolate_frames(_frames(spark, data_dir), TWEEN_STEPS)
 
 
+def rainfall_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grids.monthly_totals(_slices(spark, data_dir), FIRST_STEP, LAST_STEP)
+
+
 def write_frames(frames: DataFrame, out_dir: str) -> str:
     """Write the long table partitioned by year and month as one committed
     run under ``out_dir``; returns the written path."""
@@ -188,3 +192,12 @@ p AS (
 SELECT longitude, latitude, date, CAST(k AS INTEGER) AS k, v0 + (v1 - v0) * k / 4.0 AS rainfall
 FROM p
 """
+
+MONTHLY_CELL_RAINFALL_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       lon AS longitude, lat AS latitude, count(*) AS days,
+       count(*) FILTER (WHERE v > 0) AS wet_days, sum(v) AS total_mm, avg(v) AS mean_mm,
+       max(v) AS max_mm
+FROM ({_VALID_STUDY_CELLS})
+GROUP BY ALL
+"""

@@ -20,6 +20,7 @@ CASES = [
     (plans.rainfall_frames, plans.LONG_RAINFALL_TABLE_SQL),
     (plans.clip_bbox, plans.BOXED_RAINFALL_SQL),
     (plans.interpolate_frames, plans.DAY_TO_DAY_TWEEN_SQL),
+    (plans.rainfall_monthly_totals, plans.MONTHLY_CELL_RAINFALL_SQL),
 ]
 
 
@@ -70,3 +71,18 @@ def test_tween_skips_missing_days(spark):
     out = sorted((r.date.day, r.k, r.rainfall)
                  for r in grids.interpolate_frames(grids.rainfall_frames(slice_df(spark, rows))).collect())
     assert out == [(1, 0, 0.0), (1, 1, 2.0), (1, 2, 4.0), (1, 3, 6.0)]
+
+
+def test_monthly_totals_known_case(spark):
+    nan = float("nan")
+    # Made-up two-cell grid: January 30 and 31, February 1, and a repeated
+    # delivery of January 31 that must count once.
+    rows = [("f", 30, 44590.0, [70.0, 71.0], [10.0], [0.0, 4.0], -1.0),
+            ("f", 31, 44591.0, [70.0, 71.0], [10.0], [2.5, -1.0], -1.0),
+            ("f", 31, 44591.0, [70.0, 71.0], [10.0], [2.5, -1.0], -1.0),
+            ("f", 32, 44592.0, [70.0, 71.0], [10.0], [nan, 7.0], -1.0),
+            ("f", 400, 44960.0, [70.0, 71.0], [10.0], [9.0, 9.0], -1.0)]  # past step 365
+    got = {(r.month, r.longitude): (r.days, r.wet_days, r.total_mm, r.max_mm)
+           for r in grids.monthly_totals(slice_df(spark, rows)).collect()}
+    assert got == {(1, 70.0): (2, 1, 2.5, 2.5), (1, 71.0): (1, 1, 4.0, 4.0),
+                   (2, 71.0): (1, 1, 7.0, 7.0)}
