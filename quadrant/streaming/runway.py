@@ -6,8 +6,9 @@ record.  Three continuous jobs, each a Structured Streaming query with a
 checkpoint and an append-only Parquet sink, so a stop and restart neither
 loses nor repeats output:
 
-* :func:`ingest_log` keeps the first record of every job id (state per job id,
-  forgotten 48 hours of ``recorded_at`` after the first record);
+* :func:`ingest_log` keeps the first record of every job id: each micro-batch
+  drops the ids the job table already holds from the last 48 hours of
+  ``recorded_at``, and commits its new jobs exactly once;
 * :func:`hourly_arrivals` counts distinct jobs per queue and elapsed hour,
   appending the number of new jobs a micro-batch adds, so no record is ever
   dropped as late; the count is the sum of the increments;
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from quadrant.sources.versioned import append_once, read_appended
+
 LOG_SCHEMA = T.StructType([
     T.StructField("job_id", T.LongType()), T.StructField("queue_id", T.LongType()),
     T.StructField("flight_code", T.StringType()), T.StructField("arrival_us", T.LongType()),
@@ -78,35 +81,58 @@ def _run(df: DataFrame, sink: str, checkpoint: str) -> None:
 
 # ------------------------------------------------------------------ ingest
 
-def _first_record(key, pdfs, state, remember_ms: int, cols: list[str]):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = _jobs_only(pdfs)
-    if state.exists or pdf.empty:
-        return
-    row = pdf.loc[[pdf["rec_ms"].idxmin()]]
-    first_ms = int(row["rec_ms"].iloc[0])
-    state.update((first_ms,))
-    state.setTimeoutTimestamp(first_ms + remember_ms)
-    yield row[cols]
-
-
-def first_records(stream: DataFrame, remember_ms: int = RESEND_WINDOW_MS,
-                  delay: str = "1 hour") -> DataFrame:
-    """One row per job id: its earliest record, other columns as logged."""
+def _earliest_per_job(records: DataFrame) -> DataFrame:
+    """The earliest record of each job id among ``records`` (ties broken by
+    the other columns), as one hash aggregation with partial aggregation."""
     cols = [f.name for f in LOG_SCHEMA.fields]
-    return _timed(stream, delay).groupBy("job_id").applyInPandasWithState(
-        partial(_first_record, remember_ms=remember_ms, cols=cols), LOG_SCHEMA,
-        T.StructType([T.StructField("first_ms", T.LongType())]), "append",
-        GroupStateTimeout.EventTimeTimeout)
+    rest = [c for c in cols if c != "job_id"]
+    order = F.struct("recorded_at", *rest)
+    return (records.where(F.col("job_id").isNotNull()).groupBy("job_id")
+            .agg(F.min_by(F.struct(*rest), order).alias("_r"))
+            .select("job_id", *[F.col(f"_r.{c}").alias(c) for c in rest]))
+
+
+def _land_batch(batch: DataFrame, batch_id: int, sink: str, remember_ms: int) -> None:
+    """Append the batch's new jobs to ``sink`` exactly once.
+
+    A job is new unless a committed batch already holds its id with a
+    record at most ``remember_ms`` before this batch's earliest record: a
+    resend follows its first record by at most that much, so only that
+    stretch of the job table is read (Parquet statistics on ``recorded_at``
+    skip the rest).  The batch is written under a key made from its batch
+    id; a rerun of the same batch after a stop finds the commit record and
+    writes nothing.
+    """
+    spark = batch.sparkSession
+    first = _earliest_per_job(batch)
+    lo = first.agg(F.min("recorded_at")).first()[0]
+    if lo is None:
+        return
+    since = F.lit(lo) - F.expr(f"INTERVAL {remember_ms // 1000} SECONDS")
+    seen = (read_appended(spark, sink, "jobs", spark.createDataFrame([], LOG_SCHEMA))
+            .where(F.col("recorded_at") >= since).select("job_id"))
+    new = first.join(seen, "job_id", "left_anti")
+    append_once({"jobs": new}, sink, f"{batch_id:012d}")
 
 
 def ingest_log(spark: SparkSession, source: str, sink: str, checkpoint: str,
-               files_per_batch: int | None = None) -> DataFrame:
-    """Bring the clean job table at ``sink`` up to date with ``source``."""
-    _run(first_records(read_log_stream(spark, source, files_per_batch)), sink, checkpoint)
-    return spark.read.schema(LOG_SCHEMA).parquet(sink)
+               files_per_batch: int | None = None,
+               remember_ms: int = RESEND_WINDOW_MS) -> DataFrame:
+    """Bring the clean job table at ``sink`` up to date with ``source`` and
+    return it: one row per job id, its earliest record.
+
+    Each micro-batch keeps its earliest record per job id (a JVM
+    aggregation, no per-key Python) and drops ids the job table already
+    holds from the last ``remember_ms`` of ``recorded_at``; progress is kept
+    in ``checkpoint`` and every batch's rows are committed once under
+    ``sink``, so stops and restarts neither lose nor repeat a job.
+    """
+    q = (read_log_stream(spark, source, files_per_batch).writeStream
+         .foreachBatch(partial(_land_batch, sink=sink, remember_ms=remember_ms))
+         .option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return read_appended(spark, sink, "jobs", spark.createDataFrame([], LOG_SCHEMA))
 
 
 # ------------------------------------------------------------ hourly counts
