@@ -10,8 +10,9 @@ loses nor repeats output:
   drops the ids the job table already holds from the last 48 hours of
   ``recorded_at``, and commits its new jobs exactly once;
 * :func:`hourly_arrivals` counts distinct jobs per queue and elapsed hour,
-  appending the number of new jobs a micro-batch adds, so no record is ever
-  dropped as late; the count is the sum of the increments;
+  appending the number of new jobs a micro-batch adds (job ids remembered
+  for five days of ``recorded_at``), so no record is ever dropped as late;
+  the count is the sum of the increments;
 * :func:`assign_servers` replays each queue first come first served as the
   log streams in, keeping the servers' free times and the not-yet-final jobs
   as per-queue state.  A job is emitted once no later record can arrive
@@ -142,43 +143,66 @@ HOURLY_SCHEMA = T.StructType([T.StructField("queue_id", T.LongType()),
                               T.StructField("new_jobs", T.LongType())])
 
 
-def _hour_jobs(key, pdfs, state, keep_open_ms: int):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = _jobs_only(pdfs)
-    if pdf.empty:
+HOUR_JOB_SCHEMA = T.StructType([T.StructField("queue_id", T.LongType()),
+                                T.StructField("hour", T.LongType()),
+                                T.StructField("job_id", T.LongType()),
+                                T.StructField("recorded_at", T.TimestampType())])
+_HOUR_KEY = ["queue_id", "hour", "job_id"]
+
+
+def _land_hours(batch: DataFrame, batch_id: int, sink: str, keep_open_ms: int) -> None:
+    """Append the batch's newly seen (queue, hour, job) rows and the number
+    each hour gains, exactly once.
+
+    A job counts for an hour unless a committed batch already holds it for
+    that hour with a record at most ``keep_open_ms`` before this batch's
+    earliest record, so each hour's job ids are remembered for that long
+    after its latest record and a record for an older hour still counts.
+    Keys are compared null-safely, so a resend with no arrival time counts
+    once.
+    """
+    spark = batch.sparkSession
+    keyed = batch.where(F.col("job_id").isNotNull()).withColumn(
+        "hour", F.floor(F.col("arrival_us") / 3_600_000_000).cast("bigint"))
+    first = keyed.groupBy(*_HOUR_KEY).agg(F.min("recorded_at").alias("recorded_at"))
+    lo = first.agg(F.min("recorded_at")).first()[0]
+    if lo is None:
         return
-    seen, last = (set(state.get[0]), state.get[1]) if state.exists else (set(), 0)
-    new = set(pdf["job_id"].tolist()) - seen
-    last = max(last, int(pdf["rec_ms"].max()))
-    state.update((sorted(seen | new), last))
-    state.setTimeoutTimestamp(last + keep_open_ms)
-    if new:
-        yield pd.DataFrame({"queue_id": [key[0]], "hour": [key[1]], "new_jobs": [len(new)]})
-
-
-def hourly_increments(stream: DataFrame, keep_open_ms: int = KEEP_HOUR_OPEN_MS,
-                      delay: str = "1 hour") -> DataFrame:
-    """Per queue and elapsed hour of arrival, the number of job ids a batch
-    adds.  Each hour stays open (its job ids remembered, so resends do not
-    count twice) for ``keep_open_ms`` of recorded time after its latest
-    record; a record for an hour already closed still counts."""
-    keyed = _timed(stream, delay).withColumn("hour", F.floor(F.col("arrival_us") / 3_600_000_000).cast("bigint"))
-    return keyed.groupBy("queue_id", "hour").applyInPandasWithState(
-        partial(_hour_jobs, keep_open_ms=keep_open_ms), HOURLY_SCHEMA,
-        T.StructType([T.StructField("jobs", T.ArrayType(T.LongType())),
-                      T.StructField("last_ms", T.LongType())]),
-        "append", GroupStateTimeout.EventTimeTimeout)
+    since = F.lit(lo) - F.expr(f"INTERVAL {keep_open_ms // 1000} SECONDS")
+    seen = (read_appended(spark, sink, "jobs", spark.createDataFrame([], HOUR_JOB_SCHEMA))
+            .where(F.col("recorded_at") >= since)
+            .select(*[F.col(k).alias(f"_s_{k}") for k in _HOUR_KEY]))
+    match = None
+    for k in _HOUR_KEY:
+        cond = first[k].eqNullSafe(seen[f"_s_{k}"])
+        match = cond if match is None else match & cond
+    new = first.join(seen, match, "left_anti").persist()
+    try:
+        increments = new.groupBy("queue_id", "hour").agg(F.count(F.lit(1)).alias("new_jobs"))
+        append_once({"jobs": new, "increments": increments}, sink, f"{batch_id:012d}")
+    finally:
+        new.unpersist()
 
 
 def hourly_arrivals(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                    files_per_batch: int | None = None) -> DataFrame:
+                    files_per_batch: int | None = None,
+                    keep_open_ms: int = KEEP_HOUR_OPEN_MS) -> DataFrame:
     """Bring the hourly increments at ``sink`` up to date and return arrivals
-    per queue and hour (the sum of the increments)."""
-    _run(hourly_increments(read_log_stream(spark, source, files_per_batch)), sink, checkpoint)
-    return (spark.read.schema(HOURLY_SCHEMA).parquet(sink).groupBy("queue_id", "hour")
-            .agg(F.sum("new_jobs").alias("arrivals")))
+    per queue and elapsed hour of arrival (the sum of the increments).
+
+    Each micro-batch finds its distinct (queue, hour, job) rows with a JVM
+    aggregation and drops those already counted (see :func:`_land_hours`);
+    progress is kept in ``checkpoint`` and each batch's rows are committed
+    once, so a restart never counts a job twice and no record is dropped as
+    late.
+    """
+    q = (read_log_stream(spark, source, files_per_batch).writeStream
+         .foreachBatch(partial(_land_hours, sink=sink, keep_open_ms=keep_open_ms))
+         .option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    inc = read_appended(spark, sink, "increments", spark.createDataFrame([], HOURLY_SCHEMA))
+    return inc.groupBy("queue_id", "hour").agg(F.sum("new_jobs").alias("arrivals"))
 
 
 # --------------------------------------------------------- streaming replay

@@ -5,29 +5,52 @@ from quadrant.runtime import scratch_path
 from quadrant.streaming import runway
 
 
-def test_ingest_keeps_first_records_across_restarts(spark):
-    # Made-up log: 60 jobs a minute apart, every third resent 10 minutes to
-    # 43 hours later, one with no service time, and a heartbeat row.
+def made_up_log():
+    """Made-up log in recorded order: 60 jobs a minute apart across two
+    hours, every third resent 10 minutes to 43 hours later, one with no
+    service time, one with no arrival time, and a heartbeat row."""
     t0 = dt.datetime(2024, 3, 1)
     rows = []
     for j in range(60):
         first = t0 + dt.timedelta(minutes=j)
-        rec = (j, j % 4, f"F{j}", j * 60_000_000, None if j == 7 else 90_000_000)
+        arrival = None if j == 12 else j * 2 * 60_000_000
+        rec = (j, j % 4, f"F{j}", arrival, None if j == 7 else 90_000_000)
         rows.append(rec + (first,))
         if j % 3 == 0:
             rows.append(rec + (first + dt.timedelta(minutes=10 + 45 * j),))
     rows.append((None, None, None, None, None, t0 + dt.timedelta(days=4)))
-    rows.sort(key=lambda r: r[-1])
+    return sorted(rows, key=lambda r: r[-1])
+
+
+def stream_in_pieces(spark, rows, job):
+    """Land the rows in four files, running the job after each and once more
+    with nothing new; returns the last result."""
     source = tempfile.mkdtemp(prefix="landing-")
-    sink, ckpt = scratch_path(spark, "jobs"), scratch_path(spark, "ckpt")
+    sink, ckpt = scratch_path(spark, "sink"), scratch_path(spark, "ckpt")
     cuts = [0, 25, 50, 70, len(rows)]
     for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
         spark.createDataFrame(rows[a:b], runway.LOG_SCHEMA).coalesce(1) \
             .write.parquet(f"{source}/part={i:04d}")
-        runway.ingest_log(spark, source, sink, ckpt)
-    got = runway.ingest_log(spark, source, sink, ckpt)  # a rerun with nothing new
+        job(spark, source, sink, ckpt)
+    return job(spark, source, sink, ckpt)
+
+
+def test_ingest_keeps_first_records_across_restarts(spark):
+    rows = made_up_log()
+    got = stream_in_pieces(spark, rows, runway.ingest_log)
     want = {}
     for r in rows:
         if r[0] is not None and (r[0] not in want or r[-1] < want[r[0]][-1]):
             want[r[0]] = r
     assert sorted(tuple(r) for r in got.collect()) == sorted(want.values())
+
+
+def test_hourly_arrivals_count_each_job_once(spark):
+    rows = made_up_log()
+    got = {(r.queue_id, r.hour): r.arrivals
+           for r in stream_in_pieces(spark, rows, runway.hourly_arrivals).collect()}
+    want = {}
+    for j, q, _f, a, _s, _t in rows:
+        if j is not None:
+            want.setdefault((q, None if a is None else a // 3_600_000_000), set()).add(j)
+    assert got == {k: len(v) for k, v in want.items()}
