@@ -174,3 +174,19 @@ def test_gap_labels(spark, sf001):
     study = {r.model: r for r in plans.wage_gap_study(spark, sf001).collect()}
     assert study["base"].gap_pct == pytest.approx(rows["base"].gap_pct)
     assert study["base"].gap_pct == pytest.approx((math.exp(study["base"].gender_coef) - 1) * 100)
+
+
+def test_moments_stay_accurate_far_from_zero(spark):
+    # Made-up data: values near a million with unit spread, where sums of raw
+    # squares would lose the variance to rounding.
+    rng = np.random.default_rng(3)
+    x = 1e6 + rng.normal(size=5000)
+    y = 2e6 + 3 * (x - 1e6) + rng.normal(size=5000)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    m = regression.ols_moments(df, "y", ["x"]).first()
+    want = np.cov(np.vstack([x, y]), bias=True)
+    assert m.n == 5000
+    assert np.allclose(m.means, [x.mean(), y.mean()], rtol=1e-12)
+    assert np.allclose(m.cov, [want[0, 0], want[0, 1], want[1, 1]], rtol=1e-8)
+    fit = regression.ols_fit(df, "y", ["x"]).first()
+    assert abs(fit.coef[1] - np.polyfit(x - 1e6, y, 1)[0]) < 1e-8
