@@ -318,3 +318,16 @@ def test_busy_periods_of_a_hot_queue_span_slices(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == want
     assert max(n for _e, n in got.values()) > 4000 // 31
+
+
+if given is not None:
+    @settings(max_examples=10, deadline=None)
+    @given(jobs=jobs_strategy, servers=st.integers(1, 3), parts=st.integers(1, 7))
+    def test_busy_periods_property(spark, jobs, servers, parts):
+        rows = [(q, i, a * MIN, s * MIN) for i, (q, a, s) in enumerate(jobs)]
+        df = spark.createDataFrame(rows, "queue_id long, job_id long, arrival_us long, service_us long")
+        rep = queues.assign_servers(df, servers, ordered=sequential.order_jobs(df, partitions=parts))
+        got = {(r.queue_id, r.first_seq): (r.end_us, r.jobs)
+               for r in queues.busy_periods(rep).collect()}
+        replay = brute_force([(q, j, a, s, 0) for q, j, a, s in rows], servers)
+        assert got == brute_force_periods(replay, {j: a for _q, j, a, _s in rows})
