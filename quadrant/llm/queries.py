@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.llm.contamination import find_contamination
+from quadrant.llm.language import predict_language
+from quadrant.llm.licenses import scan_licenses
 from quadrant.llm.linkgraph import judge_urls
+from quadrant.llm.maintext import extract_text
+from quadrant.llm.packing import pack_documents
+from quadrant.llm.quality import judge_quality
 from quadrant.llm.repeats import remove_repeats
+from quadrant.llm.samples import fold
+from quadrant.llm.similar import similar_groups
+from quadrant.llm.toxicity import tag_toxicity
 from quadrant.runtime import read_table
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -35,3 +43,45 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier place has too."""
     return (remove_repeats(read_table(spark, data_dir, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the labels is held out."""
+    held_out = fold(F.col("doc_id"), 5) == 0
+    scored = tag_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         F.size("spans").alias("n_spans"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language; a third of the known ones is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(F.col("doc_id"), 3) == 1
+    found = predict_language(docs, docs.where(~held_out).select("doc_id", "lang"))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training batch of each document, by length in byte-level tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are good enough, and the counts behind that."""
+    return judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that documents name or quote."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_text(pages, keep=["url"]).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

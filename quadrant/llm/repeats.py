@@ -17,7 +17,7 @@ first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -279,14 +279,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts[2, i] = (gone & ~np.r_[False, gone[:-1]]).sum()
                 own = own[~gone]
             kept.append(own.tobytes())
-        yield pa.record_batch([batch.column("id"), *counts, pa.array(kept, pa.binary())],
-                              names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+        yield pa.record_batch([batch.column("id"), *counts, pa.array(kept, pa.binary()), batch.column("more")],
+                              names=["id", "n_bytes", "n_removed", "n_spans", "kept", "more"])
 
 
-def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 100, **options) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 100, keep: Sequence[str] = (),
+                   **options) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``,
-    ``n_spans`` (removed runs) and ``kept`` (the other bytes; a cut may fall
-    inside a character).
+    ``n_spans`` (removed runs), ``kept`` (the other bytes; a cut may fall
+    inside a character) and the columns named in ``keep``.
 
     Texts shorter than ``length`` bytes keep everything.  Rows equal in id and
     text are one document and no repeat of each other.  Where rows share an id
@@ -294,7 +295,8 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     """
     spans = repeated_spans(docs, doc_id=doc_id, text=text, length=length, **options)
     kind = docs.schema[doc_id].dataType.simpleString()
-    return (docs.select(F.col(doc_id).alias("id"), id_key(F.col(doc_id)).alias("doc"), F.col(text).alias("text"))
-            .join(spans, "doc", "left").select("id", "text", "spans")
-            .mapInArrow(_remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumnRenamed("id", doc_id))
+    more = F.struct(F.lit(0).alias("none"), *keep).alias("more")
+    rows = docs.select(F.col(doc_id).alias("id"), id_key(F.col(doc_id)).alias("doc"), F.col(text).alias("text"), more)
+    schema = f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, more {rows.schema['more'].dataType.simpleString()}"
+    return (rows.join(spans, "doc", "left").select("id", "text", "spans", "more").mapInArrow(_remove, schema)
+            .select(F.col("id").alias(doc_id), "n_bytes", "n_removed", "n_spans", "kept", *[F.col("more")[c].alias(c) for c in keep]))
