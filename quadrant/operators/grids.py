@@ -32,9 +32,11 @@ def distinct_slices(slices: DataFrame) -> DataFrame:
     return slices.dropDuplicates(["source_file", "step"])
 
 
-def slice_steps(slices: DataFrame, first: int = 1, last: int = 365) -> DataFrame:
-    """Slices whose 1-based step lies in ``first..last``."""
-    return slices.where(F.col("step").between(first, last))
+def slice_steps(slices: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:
+    """Slices whose 1-based step lies in ``first..last``, to the end of the
+    time axis if there is no ``last``."""
+    chosen = slices.where(F.col("step") >= first)
+    return chosen if last is None else chosen.where(F.col("step") <= last)
 
 
 def with_dates(slices: DataFrame) -> DataFrame:
@@ -115,11 +117,11 @@ def slice_dates(slices: DataFrame) -> DataFrame:
                       .dropDuplicates(["source_file", "step"])).drop("time_days")
 
 
-def _study_slices(slices: DataFrame, first: int, last: int) -> DataFrame:
+def _study_slices(slices: DataFrame, first: int, last: int | None) -> DataFrame:
     return with_dates(slice_steps(distinct_slices(slices), first, last))
 
 
-def frame_days(slices: DataFrame, first: int = 1, last: int = 365) -> DataFrame:
+def frame_days(slices: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:
     """The distinct dates (with labels) that hold at least one valid reading,
     numbered 1, 2, ... in date order.
 
@@ -132,7 +134,7 @@ def frame_days(slices: DataFrame, first: int = 1, last: int = 365) -> DataFrame:
     return days.withColumn("frame", F.dense_rank().over(Window.orderBy("date")).cast("int"))
 
 
-def rainfall_frames(slices: DataFrame, first: int = 1, last: int = 365,
+def rainfall_frames(slices: DataFrame, first: int = 1, last: int | None = None,
                     lo: float = 0.0, hi: float = 200.0) -> DataFrame:
     """The long table of valid readings in steps ``first..last``: longitude,
     latitude, date, label, reading, frame number and colour intensity."""
@@ -144,8 +146,8 @@ def rainfall_frames(slices: DataFrame, first: int = 1, last: int = 365,
         "frame", sqrt_scale(F.col("value"), lo, hi).alias("intensity"))
 
 
-def monthly_totals(slices: DataFrame, first: int = 1, last: int = 365) -> DataFrame:
-    """Per grid cell and calendar month of the study steps: days with a
+def monthly_totals(slices: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:
+    """Per grid cell and calendar month: days with a
     valid reading, wet days (reading above 0), total, mean and largest daily
     rainfall.  One explode in the scan stage and one aggregation whose
     partial step folds a task's days together before the shuffle; cells and

@@ -148,15 +148,19 @@ def _sum_aggs(names: list[str], tag: str) -> list[Column]:
     d = [F.col(n) for n in names]
     return ([F.count(d[0]).alias(f"_n{tag}")]
             + [F.sum(c).alias(f"_s{tag}_{i}") for i, c in enumerate(d)]
+            + [f(c).alias(f"_{n}{tag}_{i}") for i, c in enumerate(d) for n, f in (("lo", F.min), ("hi", F.max))]
             + [F.sum(d[i] * d[j]).alias(f"_p{tag}_{i}_{j}") for i, j in _pairs(len(d))])
 
 
 def _moment_columns(k: int, shift: list[float], tag: str) -> list[Column]:
-    """``n``, ``means`` and population ``cov`` from the shifted sums."""
+    """``n``, ``means`` and population ``cov`` from the shifted sums.  A column
+    with one value has covariance 0 exactly, not what rounding leaves."""
     n = F.col(f"_n{tag}").cast("double")
     mean_d = [F.col(f"_s{tag}_{i}") / n for i in range(k)]
     means = [F.lit(shift[i]) + mean_d[i] for i in range(k)]
-    cov = [F.col(f"_p{tag}_{i}_{j}") / n - mean_d[i] * mean_d[j] for i, j in _pairs(k)]
+    varies = [F.col(f"_lo{tag}_{i}") < F.col(f"_hi{tag}_{i}") for i in range(k)]
+    cov = [F.when(varies[i] & varies[j], F.col(f"_p{tag}_{i}_{j}") / n - mean_d[i] * mean_d[j]).otherwise(0.0)
+           for i, j in _pairs(k)]
     return [F.col(f"_n{tag}").alias("n"), F.array(*means).alias("means"),
             F.array(*cov).alias("cov")]
 

@@ -74,7 +74,7 @@ def interpolate_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rainfall_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grids.monthly_totals(_slices(spark, data_dir), FIRST_STEP, LAST_STEP)
+    return grids.monthly_totals(_slices(spark, data_dir))
 
 
 def write_frames(frames: DataFrame, out_dir: str) -> str:
@@ -153,14 +153,18 @@ STUDY_STEPS_SQL = f"""
 SELECT source_file, step, date FROM ({SLICE_DATES_SQL}) WHERE step BETWEEN 1 AND 365
 """
 
-_VALID_STUDY_CELLS = f"""
+def _valid_cells(slices: str) -> str:
+    return f"""
 SELECT DATE '1900-12-31' + CAST(floor(time_days) AS INTEGER) AS date,
        longitude[cell % len(longitude) + 1] AS lon,
        latitude[cell // len(longitude) + 1] AS lat, v
-FROM ({_CELLS.format(src=_DISTINCT_SLICES + " WHERE step BETWEEN 1 AND 365")})
+FROM ({_CELLS.format(src=slices)})
 WHERE v IS NOT NULL AND NOT isnan(v) AND (fill_value IS NULL OR v <> fill_value) AND v >= 0
 """
 
+
+_VALID_STUDY_CELLS = _valid_cells(_DISTINCT_SLICES + " WHERE step BETWEEN 1 AND 365")
+
 FRAME_NUMBERS_SQL = f"""
 SELECT date, strftime(date, '%B %d, %Y') AS date_label,
        CAST(dense_rank() OVER (ORDER BY date) AS INTEGER) AS frame
@@ -198,6 +202,6 @@ SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS mont
        lon AS longitude, lat AS latitude, count(*) AS days,
        count(*) FILTER (WHERE v > 0) AS wet_days, sum(v) AS total_mm, avg(v) AS mean_mm,
        max(v) AS max_mm
-FROM ({_VALID_STUDY_CELLS})
+FROM ({_valid_cells(_DISTINCT_SLICES)})
 GROUP BY ALL
 """

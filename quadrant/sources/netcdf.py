@@ -151,24 +151,40 @@ def read_slab(f, h: dict, name: str, index: int | None = None) -> np.ndarray:
 
 def _fill(var: dict):
     fv = var["atts"].get("_FillValue")
-    return None if fv is None or isinstance(fv, str) else float(fv[0])
+    return None if fv is None or isinstance(fv, str) else float(_unpack(np.asarray(fv[:1]), var["atts"])[0])
 
 
-def list_files(path: str, suffix: str = ".nc") -> list[str]:
-    """Files under a folder (recursively), or the path itself if a file."""
+def _without_missing(values: np.ndarray, var: dict) -> np.ndarray:
+    """NaN where a reading equals the variable's ``missing_value``."""
+    mv = var["atts"].get("missing_value")
+    if mv is None or isinstance(mv, str):
+        return values
+    return np.where(np.isin(values, _unpack(np.asarray(mv), var["atts"])), np.nan, values)
+
+
+def list_files(path: str) -> list[str]:
+    """Files under a folder (recursively), or the path itself if a file.  Names
+    that begin with a dot or an underscore are no data; any other file is read,
+    and rejected by the reader if it is no gridded file."""
     local = path[5:] if path.startswith("file:") else path
     if os.path.isfile(local):
         return [local]
     found = []
     for root, _, names in os.walk(local):
-        found += [os.path.join(root, n) for n in names if n.endswith(suffix)]
+        found += [os.path.join(root, n) for n in names if n[0] not in "._"]
     return sorted(found)
 
 
+#: Bytes of a file that one task reads.
+PART_BYTES = 64 << 20
+
+
 class _FilePartition(InputPartition):
-    def __init__(self, path: str):
-        super().__init__(path)
-        self.path = path
+    """The ``part``-th of ``parts`` equal time ranges of a file."""
+
+    def __init__(self, path: str, part: int = 0, parts: int = 1):
+        super().__init__((path, part))
+        self.path, self.part, self.parts = path, part, parts
 
 
 class _GridReader(DataSourceReader):
@@ -178,9 +194,14 @@ class _GridReader(DataSourceReader):
         self.lon = options.get("longitude", "LONGITUDE")
         self.lat = options.get("latitude", "LATITUDE")
         self.time = options.get("time", "TIME")
+        self.part_bytes = int(options.get("partBytes", PART_BYTES))
 
     def partitions(self):
-        return [_FilePartition(p) for p in list_files(self.path)]
+        out = []
+        for p in list_files(self.path):
+            parts = max(1, -(-os.path.getsize(p) // self.part_bytes))
+            out += [_FilePartition(p, i, parts) for i in range(parts)]
+        return out
 
     def read(self, partition):
         with open(partition.path, "rb") as f:
@@ -190,15 +211,17 @@ class _GridReader(DataSourceReader):
             times = read_slab(f, h, self.time).tolist()
             fill = _fill(h["vars"][self.variable])
             name = os.path.basename(partition.path)
-            for t, tv in enumerate(times):
-                values = read_slab(f, h, self.variable, t).tolist()
-                yield (name, t + 1, float(tv), lon, lat, values, fill)
+            part, parts, n = partition.part, partition.parts, len(times)
+            for t in range(n * part // parts, n * (part + 1) // parts):
+                values = _without_missing(read_slab(f, h, self.variable, t), h["vars"][self.variable]).tolist()
+                yield (name, t + 1, float(times[t]), lon, lat, values, fill)
 
 
 class GridSlices(DataSource):
     """``spark.read.format("quadrant_grid").option("path", folder)``; options
     ``variable``, ``longitude``, ``latitude`` and ``time`` name the file's
-    variables (defaults RAINFALL, LONGITUDE, LATITUDE, TIME)."""
+    variables (defaults RAINFALL, LONGITUDE, LATITUDE, TIME); ``partBytes`` is how
+    much of a file one task reads."""
 
     @classmethod
     def name(cls):

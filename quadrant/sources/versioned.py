@@ -55,22 +55,41 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str,
     return run.commit()
 
 
+_RECORD = "batch string, attempt string, name string, path string, names long"
+
+
+def _records(spark: SparkSession, folder: str) -> dict[str, dict[str, str]]:
+    """Paths by name of every batch with a complete commit record below
+    ``folder``.  A record that a stop cut short does not count; of two complete
+    ones the first in attempt order does."""
+    if not _exists(spark, folder):
+        return {}
+    attempts: dict[tuple[str, str], dict[str, str]] = {}
+    wanted = {}
+    for r in spark.read.schema(_RECORD).option("recursiveFileLookup", True).json(folder).collect():
+        if r.names is not None:
+            attempts.setdefault((r.batch, r.attempt), {})[r.name] = r.path
+            wanted[r.batch, r.attempt] = r.names
+    done: dict[str, dict[str, str]] = {}
+    for key in sorted(attempts):
+        if len(attempts[key]) == wanted[key]:
+            done.setdefault(key[0], attempts[key])
+    return done
+
+
 def committed_batch(spark: SparkSession, table_dir: str, batch_key: str) -> dict[str, str] | None:
     """Paths written by batch ``batch_key`` under ``table_dir`` if that batch
     was committed, else None."""
-    marker = f"{table_dir.rstrip('/')}/_batches/{batch_key}"
-    if not _exists(spark, marker):
-        return None
-    rows = spark.read.schema("batch string, name string, path string").json(marker).collect()
-    return {r.name: r.path for r in rows}
+    return _records(spark, f"{table_dir.rstrip('/')}/_batches/{batch_key}").get(batch_key)
 
 
 def append_once(frames: dict[str, DataFrame], table_dir: str, batch_key: str) -> dict[str, str]:
     """Append a batch of DataFrames under ``table_dir`` exactly once.
 
-    Each frame goes to a fresh attempt folder; the batch counts only once its
-    commit record exists, and a record is never written twice, so a rerun of
-    the same batch after a stop finds the record and writes nothing.  Returns
+    Frames and commit record go to fresh folders for each attempt, and the
+    batch counts only once a complete record can be read.  So a rerun after a
+    stop writes nothing if the batch was committed, and all of it if a record
+    was only begun.  Returns
     the committed paths (the earlier ones on a rerun).
     """
     spark = next(iter(frames.values())).sparkSession
@@ -84,21 +103,16 @@ def append_once(frames: dict[str, DataFrame], table_dir: str, batch_key: str) ->
         path = f"{table_dir}/{name}/{batch_key}-{attempt}"
         df.write.mode("errorifexists").parquet(path)
         paths[name] = path
-    spark.createDataFrame([(batch_key, n, p) for n, p in paths.items()],
-                          "batch string, name string, path string") \
-        .coalesce(1).write.mode("errorifexists").json(f"{table_dir}/_batches/{batch_key}")
-    return paths
+    spark.createDataFrame([(batch_key, attempt, n, p, len(paths)) for n, p in paths.items()], _RECORD) \
+        .coalesce(1).write.mode("errorifexists").json(f"{table_dir}/_batches/{batch_key}/{attempt}")
+    return committed_batch(spark, table_dir, batch_key)
 
 
 def read_appended(spark: SparkSession, table_dir: str, name: str, base: DataFrame) -> DataFrame:
     """``base`` plus the ``name`` frames of every committed batch under
     ``table_dir``."""
     table_dir = table_dir.rstrip("/")
-    if not _exists(spark, f"{table_dir}/_batches"):
-        return base
-    marks = spark.read.schema("batch string, name string, path string") \
-        .json(f"{table_dir}/_batches/*")
-    paths = [r.path for r in marks.where(F.col("name") == name).collect()]
+    paths = [p[name] for p in _records(spark, f"{table_dir}/_batches").values() if name in p]
     if not paths:
         return base
     return base.unionByName(spark.read.schema(base.schema).parquet(*paths))

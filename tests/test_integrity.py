@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quadrant.operators import integrity
 from quadrant.plans import integrity as plans
+from quadrant.runtime import scratch_path
 from quadrant.sources import versioned
 from quadrant.sources.tables import LENDING_SPECS, read_lending
 from tests.compare import assert_same_rows
@@ -102,3 +103,23 @@ def test_ingest_counts_and_rerun(spark, data_root, folder, tmp_path):
     again = {r.table_name: r for r in plans.ingest(tables, LENDING_SPECS, out).collect()}
     assert again == first
     assert versioned.read_latest(spark, out)["loan"].count() == first["loan"].rows_clean
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cascade_removes_or_keeps_every_row(spark, data_root, folder):
+    tables = read_lending(spark, os.path.join(data_root, folder), ["patron", "loan", "fine", "reservation"])
+    removed, kept = integrity.delete_cascade(tables, LENDING_SPECS, "patron", [1])
+    gone = {r.table_name: r["count"] for r in removed.groupBy("table_name").count().collect()}
+    assert gone["loan"] > 0
+    for name, table in tables.items():
+        assert table.count() == gone.get(name, 0) + kept[name].count()
+
+
+def test_half_made_commit_record_counts_for_nothing(spark):
+    folder = scratch_path(spark, "appended")
+    rows = spark.range(5)
+    rows.limit(0).write.json(f"{folder}/_batches/b1")  # as a stop during the commit leaves it
+    assert versioned.committed_batch(spark, folder, "b1") is None
+    for _ in range(2):
+        versioned.append_once({"t": rows}, folder, "b1")
+    assert versioned.read_appended(spark, folder, "t", spark.range(0)).count() == 5

@@ -190,3 +190,12 @@ def test_moments_stay_accurate_far_from_zero(spark):
     assert np.allclose(m.cov, [want[0, 0], want[0, 1], want[1, 1]], rtol=1e-8)
     fit = regression.ols_fit(df, "y", ["x"]).first()
     assert abs(fit.coef[1] - np.polyfit(x - 1e6, y, 1)[0]) < 1e-8
+
+
+def test_regressor_that_is_constant_in_a_group(spark):
+    rows = [("a", float(i), 10.1, 3.0 + 0.5 * i) for i in range(9)] + [("b", float(i), 7.3 * i * i, 1.0 + i) for i in range(9)]
+    fit = regression.ols_fit(spark.createDataFrame(rows, "g string, x double, z double, y double"), "y", ["x", "z"], ["g"])
+    coef = {r.g: r.coef for r in fit.collect()}
+    a = np.array([[1.0, x, z] for g, x, z, _ in rows if g == "a"])
+    want = np.linalg.lstsq(a, [y for g, _, _, y in rows if g == "a"], rcond=None)[0]
+    assert np.allclose(coef["a"], want, atol=1e-9)
