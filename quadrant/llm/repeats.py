@@ -21,6 +21,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -190,6 +191,11 @@ def _expand(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     """Spans of strings that an earlier segment has too; segments come in the
     order anchor, document, start."""
     def solve(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        again = np.r_[False, pc.equal(rows["text"][1:], rows["text"][:-1]).to_numpy()].astype(bool)
+        for name in ("anchor", "doc", "start"):
+            again[1:] &= np.diff(rows[name].to_numpy()) == 0
+        rows = rows.filter(pa.array(~again))  # a repeated row is no earlier one
         text, at, row, doc, start = _strings(rows, length)
         number = repeated_strings(text, length)[at]
         later = np.ones(len(at), bool)
