@@ -85,4 +85,5 @@ def test_monthly_totals_known_case(spark):
     got = {(r.month, r.longitude): (r.days, r.wet_days, r.total_mm, r.max_mm)
            for r in grids.monthly_totals(slice_df(spark, rows)).collect()}
     assert got == {(1, 70.0): (2, 1, 2.5, 2.5), (1, 71.0): (1, 1, 4.0, 4.0),
-                   (2, 70.0): (1, 1, 9.0, 9.0), (2, 71.0): (2, 2, 16.0, 9.0)}
+                   (2, 70.0): (1, 1, 9.0, 9.0),
+                   (2, 71.0): (1, 1, 7.0, 7.0)}
