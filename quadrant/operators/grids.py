@@ -128,7 +128,7 @@ def frame_days(slices: DataFrame, first: int = 1, last: int | None = None) -> Da
     A day's validity is tested on the slice arrays with ``exists``, so this
     never explodes cells; the ranking runs over one row per day.
     """
-    s = _study_slices(slices, first, last)
+    s = with_dates(slice_steps(slices, first, last))  # repeated slices add no date
     has_valid = F.exists("rainfall", lambda v: is_valid(v, F.col("fill_value")))
     days = s.where(has_valid).select("date", "date_label").distinct()
     return days.withColumn("frame", F.dense_rank().over(Window.orderBy("date")).cast("int"))
@@ -163,6 +163,53 @@ def monthly_totals(slices: DataFrame, first: int = 1, last: int | None = None) -
                  F.max(v).alias("max_mm")))
 
 
+def _readings(slices: DataFrame) -> DataFrame:
+    """Every valid reading as ``date, longitude, latitude, value``."""
+    c = cells(with_dates(distinct_slices(slices)), ["date"])
+    return c.where(is_valid(F.col("value"), F.col("fill_value"))).drop("cell", "fill_value")
+
+
+def yearly_extremes(slices: DataFrame, wet_mm: float = 1.0) -> DataFrame:
+    """Per grid cell and calendar year: days with a reading, rain on wet days,
+    the heaviest day and five consecutive days, mean rain of a wet day, days of
+    10 and 20 mm or more, and the longest dry and wet spells.
+
+    A day without a reading ends a spell.  All windows are one cell's year, at
+    most 366 rows, and share one shuffle.
+    """
+    year = ["longitude", "latitude", "year"]
+    days = _readings(slices).select("longitude", "latitude", F.year("date").alias("year"), F.dayofyear("date").alias("day"),
+                                    "value", (F.col("value") >= wet_mm).alias("wet"))
+    five = Window.partitionBy(*year).orderBy("day").rangeBetween(-4, 0)
+    alike = F.row_number().over(Window.partitionBy(*year, "wet").orderBy("day"))
+    spells = (days.withColumns({"five": F.when(F.count("*").over(five) == 5, F.sum("value").over(five)), "spell": F.col("day") - alike})
+              .groupBy(*year, "wet", "spell")
+              .agg(F.count("*").alias("n"), F.sum("value").alias("total"), F.max("value").alias("most"), F.max("five").alias("five"),
+                   F.count_if(F.col("value") >= 10).alias("ten"), F.count_if(F.col("value") >= 20).alias("twenty")))
+    wet = F.col("wet")
+    rain, wet_days = F.coalesce(F.sum(F.when(wet, F.col("total"))), F.lit(0.0)), F.sum(F.when(wet, F.col("n")))
+    longest = lambda kind: F.coalesce(F.max(F.when(kind, F.col("n"))), F.lit(0)).cast("long")
+    return spells.groupBy(*year).agg(
+        F.sum("n").alias("days"), rain.alias("wet_total"), F.max("most").alias("max_1day"), F.max("five").alias("max_5day"),
+        (rain / wet_days).alias("intensity"), F.sum("ten").alias("days_10mm"), F.sum("twenty").alias("days_20mm"),
+        longest(~wet).alias("longest_dry"), longest(wet).alias("longest_wet"))
+
+
+def regional_days(slices: DataFrame, lon=(68.0, 98.0), lat=(8.0, 38.0), wet_mm: float = 1.0) -> DataFrame:
+    """Per date, over the cells of a box: readings, mean rainfall, the wet share
+    of the area, and the sum of daily means since 1 January.
+
+    Cells weigh by their area, the cosine of their latitude.  The running sum
+    is over one row per day.
+    """
+    weight = F.cos(F.radians("latitude"))
+    days = clip_bbox(_readings(slices), lon, lat).groupBy("date").agg(
+        F.count("*").alias("cells"), (F.sum(weight * F.col("value")) / F.sum(weight)).alias("mean_mm"),
+        (F.sum(F.when(F.col("value") >= wet_mm, weight).otherwise(0.0)) / F.sum(weight)).alias("wet_share"))
+    so_far = Window.partitionBy(F.year("date")).orderBy("date")
+    return days.withColumn("year_to_date_mm", F.sum("mean_mm").over(so_far))
+
+
 def sort_by_date(frames: DataFrame) -> DataFrame:
     """Rows in ascending date order (cells in coordinate order within a
     day), a range-partitioned global sort."""

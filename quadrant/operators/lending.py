@@ -1,8 +1,9 @@
 """The lending desk's reports.
 
-Each report is an inner equi-join from a foreign key to a primary key, as the
-store declares them.  None adds business rules: there is no due date, payments
-are not subtracted, and stock or member status are not consulted.
+Most reports are inner equi-joins from a foreign key to a primary key, as the
+store declares them, without business rules: there is no due date, and member
+status is not consulted.  :func:`fine_payment_balance` subtracts payments, and
+:func:`book_supply` looks at stock.
 
 Scale notes.  ``loan`` is the largest table and one member (an inter-library
 desk account) may hold a large share of it, so joins on ``member_id`` are left
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.runtime import bounded_broadcast
@@ -129,3 +130,52 @@ def fine_totals_compared(fine: DataFrame, loan: DataFrame) -> DataFrame:
         F.col("charged").cast(MONEY_TOTAL).alias("charged"),
         F.col("on_loans").cast(MONEY_TOTAL).alias("on_loans"),
         (~F.col("charged").eqNullSafe(F.col("on_loans"))).alias("differs"))
+
+
+def fine_payment_balance(fine: DataFrame, payment: DataFrame) -> DataFrame:
+    """Per ``fine.member_id``: fines charged, payments linked to these fines
+    (whoever paid), and what is left to pay, negative after an overpayment.
+
+    Repeated rows of one id count once, missing amounts as nothing.  Payments
+    are summed per fine before they meet the fines, so instalments never
+    charge a fine twice.
+    """
+    def total(amount: str) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
+
+    paid = (payment.where("fine_id IS NOT NULL").dropDuplicates(["id"])
+            .groupBy("fine_id").agg(F.sum("payment_amount").alias("paid")))
+    return (fine.dropDuplicates(["id"]).join(paid, F.col("id") == F.col("fine_id"), "left")
+            .groupBy("member_id").agg(total("fine_amount").alias("charged"), total("paid").alias("paid"))
+            .withColumn("outstanding", (F.col("charged") - F.col("paid")).cast(MONEY_TOTAL)))
+
+
+def book_supply(book: DataFrame, loan: DataFrame, reservation: DataFrame, status: DataFrame,
+                pending: str = "Pending") -> DataFrame:
+    """Per book: copies owned, out and free, pending reservations, and the most
+    copies out on one day with the first such day.
+
+    A loan is out from its day up to, not including, the day of return.  Loans
+    are summed to one change per book and day before the running count, whose
+    windows thus hold a calendar of days at most, however popular a book is.
+    """
+    loans = loan.dropDuplicates(["id"]).select("book_id", "loan_date", "returned_date")
+    out = loans.where("returned_date IS NULL").groupBy("book_id").agg(F.count("*").alias("on_loan"))
+    changes = (loans.where("returned_date IS NULL OR returned_date > loan_date")
+               .select("book_id", F.inline(F.array(F.struct(F.col("loan_date").alias("day"), F.lit(1).alias("change")),
+                                                   F.struct(F.col("returned_date").alias("day"), F.lit(-1).alias("change")))))
+               .where("day IS NOT NULL").groupBy("book_id", "day").agg(F.sum("change").alias("change")))
+    level = F.sum("change").over(Window.partitionBy("book_id").orderBy("day"))
+    peak = (changes.withColumn("level", level).groupBy("book_id")
+            .agg(F.max(F.struct("level", (-F.unix_date("day")).alias("before"))).alias("peak"))
+            .select("book_id", F.col("peak.level").alias("peak_on_loan"), F.date_from_unix_date(-F.col("peak.before")).alias("peak_date")))
+    open_ = bounded_broadcast(status.where(F.collate(F.col("status_value"), "UNICODE_CI_AI") == F.lit(pending))
+                              .select(F.col("id").alias("status_id")).distinct())
+    waiting = (reservation.dropDuplicates(["id"]).join(open_, "status_id")
+               .groupBy("book_id").agg(F.count("*").alias("waiting")))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    books = book.dropDuplicates(["id"]).select(F.col("id").alias("book_id"), "title", "copies_owned")
+    return (books.join(out, "book_id", "left").join(waiting, "book_id", "left").join(peak, "book_id", "left")
+            .select("book_id", "title", "copies_owned", count("on_loan"),
+                    (F.col("copies_owned") - F.coalesce(F.col("on_loan"), F.lit(0))).cast("long").alias("free"),
+                    count("waiting"), count("peak_on_loan"), "peak_date"))

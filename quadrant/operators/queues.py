@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,7 @@ def distinct_jobs(log: DataFrame) -> DataFrame:
     """One row per job id among log rows with a known service time: the
     earliest recorded one (ties broken by the other columns), so a resent
     record never counts twice and a reused id resolves the same way on every
-    run.  A hash aggregation on ``job_id``, which is never skewed."""
+    run.  One aggregation on ``job_id``, which is never skewed."""
     cols = ["queue_id", "arrival_us", "service_us"]
     order = F.struct(*([F.col("recorded_at")] if "recorded_at" in log.columns else [])
                      + [F.col(c) for c in cols])
@@ -86,6 +86,37 @@ def hourly_arrivals(replayed: DataFrame) -> DataFrame:
                  F.avg(F.col("wait_us") / F.lit(float(US_PER_MINUTE))).alias("mean_wait_min")))
 
 
+def hourly_lengths(replayed: DataFrame) -> DataFrame:
+    """Per queue and hour in which a job waits or is served: the mean number of
+    jobs waiting and in service, and the most waiting at one instant.
+
+    Each job's spans are cut at the hours.  The number waiting is a running
+    count within each hour, on top of what earlier hours leave, so no window
+    holds more than an hour of one queue.
+    """
+    span = lambda kind, a, b: F.struct(F.lit(kind).alias("kind"), F.col(a).alias("a"), F.col(b).alias("b"))
+    spans = (replayed.select("queue_id", F.inline(F.array(span("wait", "arrival_us", "start_us"), span("serve", "start_us", "completion_us"))))
+             .where("b > a"))
+    begins = F.col("hour") * HOUR_US
+    spent = F.least("b", begins + HOUR_US) - F.greatest("a", begins)
+    hours = (spans.withColumn("hour", F.explode(F.sequence(elapsed_hour("a"), elapsed_hour(F.col("b") - 1))))
+             .groupBy("queue_id", "hour")
+             .agg(F.sum(F.when(F.col("kind") == "wait", spent).otherwise(0)).alias("waiting"),
+                  F.sum(F.when(F.col("kind") == "serve", spent).otherwise(0)).alias("serving")))
+    moves = (spans.where("kind = 'wait'")
+             .select("queue_id", F.inline(F.array(F.struct(F.col("a").alias("at"), F.lit(1).alias("change")),
+                                                  F.struct(F.col("b").alias("at"), F.lit(-1).alias("change")))))
+             .union(hours.select("queue_id", begins, F.lit(0))).withColumn("hour", elapsed_hour("at")))
+    within = F.sum("change").over(Window.partitionBy("queue_id", "hour").orderBy("at"))
+    before = F.sum("net").over(Window.partitionBy("queue_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    levels = (moves.withColumn("level", within).groupBy("queue_id", "hour")
+              .agg(F.max("level").alias("top"), F.sum("change").alias("net"))
+              .select("queue_id", "hour", (F.col("top") + F.coalesce(before, F.lit(0))).alias("max_waiting")))
+    return hours.join(levels, ["queue_id", "hour"]).select(
+        "queue_id", "hour", (F.col("waiting") / HOUR_US).alias("mean_waiting"),
+        (F.col("serving") / HOUR_US).alias("mean_in_service"), "max_waiting")
+
+
 def server_utilization(replayed: DataFrame, horizon_us: int) -> DataFrame:
     """Per queue and server that served a job: jobs, total service minutes and
     total service over the horizon (service past the horizon counts, so this

@@ -14,18 +14,22 @@ of the data size), chained on the driver.
 
 * For associative scans (running sums) one summary pass and one output pass
   are exact.
-* For the queue replay the carried state is the servers' free times, whose
-  effect on a slice is not a closed form.  Slices are replayed from a guess,
-  guesses are replaced by the chained end states, and only slices whose guess
-  changed are replayed again, until no guess changes.  The fixed point is the
-  exact replay (by induction over partitions); stable queues go idle often,
-  after which a slice no longer depends on its start state, so two rounds
-  usually suffice.  The worst case (a queue that never empties) takes one
-  round per partition of that queue, still exact.
+* On a single server a slice's effect has a closed form: its last completion is
+  the later of the carried free time plus all of its service, and what it
+  reaches when started idle.  One summary pass is exact, however busy the queue.
+* On more servers it has none.  Slices are replayed from a guess, guesses are
+  replaced by the chained end states, and slices whose guess changed are
+  replayed again, until no guess changes.  The fixed point is the exact replay
+  (by induction over partitions); stable queues go idle often, after which a
+  slice no longer depends on its start state, so two rounds usually suffice.
+  From its third replay on, a slice waits until the one before it is settled, so
+  a queue that never empties costs three replays per slice at most, though one
+  round per slice.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import partial
 
 import numpy as np
@@ -72,6 +76,7 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("first_queue", T.LongType()),
     T.StructField("last_queue", T.LongType()),
     T.StructField("last_rows", T.LongType()),
+    T.StructField("last_service", T.LongType()),
     T.StructField("free", T.ArrayType(T.LongType())),
 ])
 
@@ -171,11 +176,53 @@ def _replay_slice(batches, servers: int, incoming: dict, emit: bool):
     if not emit and rows:
         yield pd.DataFrame({"pid": [pid], "rows": [rows], "first_queue": [first_q],
                             "last_queue": [cur_q], "last_rows": [piece_rows],
-                            "free": [list(free)]})
+                            "last_service": [0], "free": [list(free)]})
 
 
-def _chain(summaries: dict) -> dict:
-    """Carry each slice's end state into the next slice of the same queue."""
+def _replay_single(batches, incoming: dict, emit: bool):
+    """:func:`_replay_slice` for one server, for all rows of a batch at once.
+
+    The i-th completion is the service up to i plus the latest of the carried
+    free time and, over the jobs up to i, arrival minus the service before it.
+    """
+    pid = first_q = None
+    queue, free, seq, job, service = None, 0, 0, None, 0
+    rows = 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if pid is None:
+            pid = int(pdf[SLICE].iloc[0])
+            first_q = int(pdf["queue_id"].iloc[0])
+            if pid in incoming:
+                queue, (free,), seq = incoming[pid]
+        key = pdf[["queue_id", "job_id"]]
+        again = (key == key.shift()).all(axis=1)
+        again.iloc[0] = (int(key.iloc[0, 0]), int(key.iloc[0, 1])) == (queue, job)
+        pdf = pdf[~again]
+        if pdf.empty:
+            continue
+        q, s, a = pdf["queue_id"], pdf["service_us"], pdf["arrival_us"]
+        head = (q == queue).to_numpy()
+        done = s.groupby(q).cumsum()
+        idle = (a - (done - s)).groupby(q).cummax()
+        done = done + np.maximum(idle, np.where(head, free, 0))
+        number = pdf.groupby("queue_id").cumcount() + 1 + np.where(head, seq, 0)
+        last = q == q.iloc[-1]
+        service = int(s[last].sum()) + (service if head[-1] else 0)
+        queue, free, seq, job = int(q.iloc[-1]), int(done.iloc[-1]), int(number.iloc[-1]), int(pdf["job_id"].iloc[-1])
+        rows += len(pdf)
+        if emit:
+            yield pdf[["queue_id", "job_id", "arrival_us", "service_us"]].assign(
+                seq=number, server=np.int32(1), start_us=done - s, completion_us=done)
+    if not emit and rows:
+        yield pd.DataFrame({"pid": [pid], "rows": [rows], "first_queue": [first_q], "last_queue": [queue],
+                            "last_rows": [seq], "last_service": [service], "free": [[free]]})
+
+
+def _chain(summaries: dict, servers: int) -> dict:
+    """Carry each slice's end state into the next slice of the same queue.
+    For one server the summaries are those of slices started idle."""
     incoming = {}
     carry = None
     for pid in sorted(summaries):
@@ -185,7 +232,10 @@ def _chain(summaries: dict) -> dict:
             incoming[pid] = carry
             before = carry[2]
         seq_end = (before if s["first_queue"] == s["last_queue"] else 0) + s["last_rows"]
-        carry = (s["last_queue"], tuple(s["free"]), seq_end)
+        free = tuple(s["free"])
+        if servers == 1 and pid in incoming and s["first_queue"] == s["last_queue"]:
+            free = (max(carry[1][0] + s["last_service"], free[0]),)
+        carry = (s["last_queue"], free, seq_end)
     return incoming
 
 
@@ -201,22 +251,34 @@ def replay_ordered(ordered: DataFrame, servers: int) -> DataFrame:
     """
     if servers < 1:
         raise ValueError("servers must be at least 1")
-    incoming: dict = {}
+    if servers == 1:
+        rows = ordered.mapInPandas(partial(_replay_single, incoming={}, emit=False), SUMMARY_SCHEMA).collect()
+        incoming = _chain({r["pid"]: r.asDict() for r in rows}, 1)
+        return ordered.mapInPandas(partial(_replay_single, incoming=incoming, emit=True), REPLAY_SCHEMA)
+    return ordered.mapInPandas(partial(_replay_slice, servers=servers, incoming=_settled_starts(ordered, servers), emit=True),
+                               REPLAY_SCHEMA)
+
+
+def _settled_starts(ordered: DataFrame, servers: int) -> dict:
+    """The exact state in which every slice that continues a queue starts."""
     summaries: dict = {}
-    todo = None
+    started: dict = {}   # the state that each slice was last replayed from
+    replays: Counter = Counter()
+    ready = None
     while True:
-        src = ordered if todo is None else ordered.where(
-            F.col(SLICE).isin(sorted(todo)))
-        fn = partial(_replay_slice, servers=servers, incoming=incoming, emit=False)
-        for r in src.mapInPandas(fn, SUMMARY_SCHEMA).collect():
+        src = ordered if ready is None else ordered.where(F.col(SLICE).isin(ready))
+        for r in src.mapInPandas(partial(_replay_slice, servers=servers, incoming=started, emit=False),
+                                 SUMMARY_SCHEMA).collect():
             summaries[r["pid"]] = r.asDict()
-        nxt = _chain(summaries)
-        todo = {p for p in set(nxt) | set(incoming) if nxt.get(p) != incoming.get(p)}
-        incoming = nxt
-        if not todo:
-            break
-    fn = partial(_replay_slice, servers=servers, incoming=incoming, emit=True)
-    return ordered.mapInPandas(fn, REPLAY_SCHEMA)
+            replays[r["pid"]] += 1
+        incoming = _chain(summaries, servers)
+        order = sorted(summaries)
+        stale = {p for p in order if incoming.get(p) != started.get(p)}
+        if not stale:
+            return incoming
+        ready = [p for before, p in zip([None, *order], order)
+                 if p in stale and (replays[p] < 2 or before not in stale)]
+        started.update({p: incoming.get(p) for p in ready})
 
 
 def order_jobs(jobs: DataFrame, partitions: int | None = None) -> DataFrame:

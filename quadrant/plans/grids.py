@@ -77,6 +77,14 @@ def rainfall_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.monthly_totals(_slices(spark, data_dir))
 
 
+def rainfall_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grids.yearly_extremes(_slices(spark, data_dir))
+
+
+def regional_daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grids.regional_days(_slices(spark, data_dir), LON_BOX, LAT_BOX)
+
+
 def write_frames(frames: DataFrame, out_dir: str) -> str:
     """Write the long table partitioned by year and month as one committed
     run under ``out_dir``; returns the written path."""
@@ -205,3 +213,34 @@ SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS mont
 FROM ({_valid_cells(_DISTINCT_SLICES)})
 GROUP BY ALL
 """
+
+CELL_YEAR_EXTREMES_SQL = f"""
+WITH d AS (
+  SELECT lon, lat, year(date) AS y, date, v, v >= 1 AS wet FROM ({_valid_cells(_DISTINCT_SLICES)})),
+five AS (
+  SELECT a.lon, a.lat, a.y, a.date, sum(b.v) AS total FROM d a
+  JOIN d b ON a.lon = b.lon AND a.lat = b.lat AND a.y = b.y AND b.date BETWEEN a.date - 4 AND a.date
+  GROUP BY ALL HAVING count(*) = 5),
+runs AS (
+  SELECT lon, lat, y, wet, count(*) AS n FROM (
+    SELECT *, date - CAST(row_number() OVER (PARTITION BY lon, lat, y, wet ORDER BY date) AS INTEGER) AS run FROM d)
+  GROUP BY lon, lat, y, wet, run)
+SELECT lon, lat, y, count(*), coalesce(sum(v) FILTER (WHERE wet), 0), max(v),
+       (SELECT max(total) FROM five f WHERE f.lon = d.lon AND f.lat = d.lat AND f.y = d.y),
+       avg(v) FILTER (WHERE wet), count(*) FILTER (WHERE v >= 10), count(*) FILTER (WHERE v >= 20),
+       coalesce((SELECT max(n) FROM runs r WHERE r.lon = d.lon AND r.lat = d.lat AND r.y = d.y AND NOT wet), 0),
+       coalesce((SELECT max(n) FROM runs r WHERE r.lon = d.lon AND r.lat = d.lat AND r.y = d.y AND wet), 0)
+FROM d GROUP BY lon, lat, y
+"""
+
+REGION_BY_DAY_SQL = f"""
+WITH c AS (
+  SELECT date, v, cos(radians(lat)) AS w FROM ({_valid_cells(_DISTINCT_SLICES)})
+  WHERE lon BETWEEN 68 AND 98 AND lat BETWEEN 8 AND 38),
+days AS (
+  SELECT date, count(*) AS cells, sum(w * v) / sum(w) AS mean_mm,
+         coalesce(sum(w) FILTER (WHERE v >= 1), 0) / sum(w) AS wet_share
+  FROM c GROUP BY date)
+SELECT a.date, a.cells, a.mean_mm, a.wet_share, sum(b.mean_mm)
+FROM days a JOIN days b ON year(a.date) = year(b.date) AND b.date <= a.date GROUP BY ALL
+"""

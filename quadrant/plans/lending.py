@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrant.operators import lending
+from quadrant.runtime import read_table
 from quadrant.sources.tables import read_lending
 
 DESK_MEMBER = 1
@@ -50,6 +51,15 @@ def fine_totals_compared(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending.fine_totals_compared(t["fine"], t["loan"])
 
 
+def fine_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lending.fine_payment_balance(read_table(spark, data_dir, "fine"), read_table(spark, data_dir, "fine_payment"))
+
+
+def book_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_lending(spark, data_dir, ["book", "loan", "reservation", "reservation_status"])
+    return lending.book_supply(t["book"], t["loan"], t["reservation"], t["reservation_status"])
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) for
 # the totals; tests compare the Spark jobs with it.
 
@@ -72,3 +82,33 @@ SELECT coalesce(c.member_id, o.member_id) AS member_id,
        c.charged IS DISTINCT FROM o.on_loans AS differs
 FROM charged c FULL OUTER JOIN on_loans o ON c.member_id = o.member_id
 """
+
+MEMBER_BALANCE_SQL = """
+WITH f AS (SELECT DISTINCT ON (id) * FROM fine),
+p AS (SELECT DISTINCT ON (id) * FROM fine_payment),
+linked AS (
+  SELECT f.member_id, sum(p.payment_amount) AS paid FROM p JOIN f ON p.fine_id = f.id GROUP BY 1),
+charged AS (SELECT member_id, coalesce(sum(fine_amount), 0) AS charged FROM f GROUP BY 1)
+SELECT c.member_id, c.charged, coalesce(l.paid, 0) AS paid, c.charged - coalesce(l.paid, 0) AS outstanding
+FROM charged c LEFT JOIN linked l ON c.member_id IS NOT DISTINCT FROM l.member_id
+"""
+
+COPIES_NEEDED_SQL = """
+WITH l AS (SELECT DISTINCT ON (id) * FROM loan),
+r AS (SELECT DISTINCT ON (id) * FROM reservation),
+days AS (
+  SELECT DISTINCT a.book_id, a.loan_date AS day FROM l a WHERE a.returned_date IS NULL OR a.returned_date > a.loan_date),
+levels AS (
+  SELECT d.book_id, d.day, count(*) AS n FROM days d JOIN l
+    ON l.book_id = d.book_id AND l.loan_date <= d.day AND (l.returned_date IS NULL OR l.returned_date > d.day)
+  GROUP BY 1, 2),
+peaks AS (
+  SELECT DISTINCT ON (book_id) book_id, n, day FROM levels ORDER BY book_id, n DESC, day)
+SELECT b.id, b.title, b.copies_owned,
+       (SELECT count(*) FROM l WHERE l.book_id = b.id AND l.returned_date IS NULL) AS on_loan,
+       b.copies_owned - (SELECT count(*) FROM l WHERE l.book_id = b.id AND l.returned_date IS NULL) AS free,
+       (SELECT count(*) FROM r JOIN reservation_status s ON r.status_id = s.id
+        WHERE r.book_id = b.id AND lower(strip_accents(s.status_value)) = 'pending') AS waiting,
+       coalesce(p.n, 0) AS peak_on_loan, p.day AS peak_date
+FROM (SELECT DISTINCT ON (id) * FROM book) b LEFT JOIN peaks p ON p.book_id = b.id
+"""

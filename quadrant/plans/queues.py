@@ -80,6 +80,12 @@ def queue_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.busy_periods(_replayed(spark, data_dir))
 
 
+def queue_length_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = scratch_path(spark, "replayed-jobs")
+    _replayed(spark, data_dir).write.parquet(staged)
+    return queues.hourly_lengths(spark.read.parquet(staged))
+
+
 def wait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.histogram(queues.wait_minutes(_replayed(spark, data_dir)),
                                    "w", "queue_id", bins=15)

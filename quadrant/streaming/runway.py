@@ -14,27 +14,27 @@ loses nor repeats output:
   for five days of ``recorded_at``), so no record is ever dropped as late;
   the count is the sum of the increments;
 * :func:`assign_servers` replays each queue first come first served as the
-  log streams in, keeping the servers' free times and the not-yet-final jobs
-  as per-queue state.  A job is emitted once no later record can arrive
-  before it in (arrival, job id) order, which the stated bound on how late a
-  record may be logged decides.
+  log streams in, keeping the servers' free times of every queue as state.  A
+  job is emitted once no later record can arrive before it in (arrival, job
+  id) order, which the stated bound on how late a record may be logged
+  decides; :func:`late_records` lists the records that broke the bound.
 
-Event time is ``recorded_at``; rows with a NULL ``job_id`` only move event
-time forward (a heartbeat) and are otherwise ignored.
+Rows with a NULL ``job_id`` only move the newest ``recorded_at`` forward (a
+heartbeat) and are otherwise ignored.
 """
 
 from __future__ import annotations
 
+import calendar
+import time
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from quadrant.sources.versioned import append_once, read_appended
+from quadrant.operators import queues
+from quadrant.sources.versioned import append_once, committed_batch, read_appended, read_last_appended
 
 LOG_SCHEMA = T.StructType([
     T.StructField("job_id", T.LongType()), T.StructField("queue_id", T.LongType()),
@@ -58,28 +58,6 @@ def read_log_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return r.parquet(path)
 
 
-def _timed(stream: DataFrame, delay: str) -> DataFrame:
-    """Event time with a watermark.  Heartbeat rows stay in the stream (a
-    filter could be moved below the watermark and stop them from advancing
-    it); the state functions skip them."""
-    return (stream.withWatermark("recorded_at", delay)
-            .withColumn("rec_ms", F.unix_millis("recorded_at")))
-
-
-def _jobs_only(pdfs) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    return pdf[pdf["job_id"].notna()]
-
-
-def _run(df: DataFrame, sink: str, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress and output are
-    committed together through the checkpoint and the file sink's log."""
-    q = (df.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint).option("path", sink)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
 # ------------------------------------------------------------------ ingest
 
 def _earliest_per_job(records: DataFrame) -> DataFrame:
@@ -212,86 +190,84 @@ ASSIGN_SCHEMA = T.StructType([
     T.StructField("server", T.IntegerType()), T.StructField("start_us", T.LongType()),
     T.StructField("completion_us", T.LongType()), T.StructField("wait_us", T.LongType()),
 ])
-ASSIGN_STATE = T.StructType([
-    T.StructField("free", T.ArrayType(T.LongType())),
-    T.StructField("pend_job", T.ArrayType(T.LongType())),
-    T.StructField("pend_arr", T.ArrayType(T.LongType())),
-    T.StructField("pend_svc", T.ArrayType(T.LongType())),
-    T.StructField("seen_job", T.ArrayType(T.LongType())),
-    T.StructField("seen_ms", T.ArrayType(T.LongType())),
-])
+FREE_SCHEMA = T.StructType([T.StructField("queue_id", T.LongType()), T.StructField("server", T.IntegerType()),
+                            T.StructField("free_us", T.LongType())])
+FRONTIER_SCHEMA = T.StructType([T.StructField("frontier_us", T.LongType())])
+PLACED_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("placed", T.BooleanType()), T.StructField("late", T.BooleanType())])
+
+
+def _land_assignments(batch: DataFrame, batch_id: int, sink: str, servers: int, origin_us: int, max_delay_ms: int,
+                      remember_ms: int) -> None:
+    """Append the batch's new jobs, and the assignments that became final, exactly once.
+
+    No record still to come arrived before the frontier, the newest record's
+    time less the longest delay, so jobs that arrived between the last
+    frontier and this one are replayed now.  The servers' free times enter
+    the replay as jobs ahead of all others, one per server, that keep it busy
+    until then; so a busy queue is split across tasks like any replay.  A new
+    job from before the last frontier has lost its place and is only kept.
+    """
+    spark, key = batch.sparkSession, f"{batch_id:012d}"
+    if committed_batch(spark, sink, key) is not None:
+        return
+    table = lambda schema: spark.createDataFrame([], schema)
+    oldest, newest = batch.agg(F.min("recorded_at"), F.max(F.unix_micros("recorded_at"))).first()
+    if oldest is None:
+        return
+    settled = read_last_appended(spark, sink, "frontier", table(FRONTIER_SCHEMA)).first()
+    settled = settled[0] if settled else 0
+    frontier = max(settled, newest - origin_us - 1000 * max_delay_ms)
+
+    jobs = read_appended(spark, sink, "jobs", table(PLACED_SCHEMA))
+    since = F.lit(oldest) - F.expr(f"INTERVAL {remember_ms // 1000} SECONDS")
+    delay = F.unix_micros("recorded_at") - origin_us - F.col("arrival_us")
+    new = (_earliest_per_job(batch.where("service_us IS NOT NULL"))
+           .join(jobs.where(F.col("recorded_at") >= since).select("job_id"), "job_id", "left_anti")
+           .withColumns({"placed": F.coalesce(F.col("arrival_us") >= settled, F.lit(False)),
+                         "late": F.coalesce(delay > 1000 * max_delay_ms, F.lit(False))}).persist())
+    free = read_last_appended(spark, sink, "free", table(FREE_SCHEMA))
+    assigned = table(ASSIGN_SCHEMA)
+    replayed = None
+    if frontier > settled:
+        due = jobs.unionByName(new).where(F.col("placed") & (F.col("arrival_us") >= settled) & (F.col("arrival_us") < frontier))
+        busy = free.select("queue_id", (F.col("server") - servers - 1).cast("long").alias("job_id"),
+                           F.lit(-1).cast("long").alias("arrival_us"), F.col("free_us").alias("service_us"))
+        replayed = queues.assign_servers(due.select(*busy.columns).union(busy), servers).persist()
+        free = replayed.groupBy("queue_id", "server").agg(F.max("completion_us").alias("free_us"))
+        assigned = replayed.where("arrival_us >= 0").select(*ASSIGN_SCHEMA.fieldNames())
+    try:
+        append_once({"jobs": new, "assigned": assigned, "free": free,
+                     "frontier": spark.createDataFrame([(frontier,)], FRONTIER_SCHEMA)}, sink, key)
+    finally:
+        new.unpersist()
+        if replayed is not None:
+            replayed.unpersist()
 
 
-def _assign_queue(key, pdfs, state, servers: int, origin_ms: int, max_delay_ms: int,
-                  remember_ms: int):
-    if state.exists:
-        free, pj, pa, ps, sj, sm = (list(x) for x in state.get)
-    else:
-        free, pj, pa, ps, sj, sm = [0] * servers, [], [], [], [], []
-    seen = dict(zip(sj, sm))
-    if not state.hasTimedOut:
-        pdf = _jobs_only(pdfs)
-        pdf = pdf[pdf["service_us"].notna()].sort_values(["rec_ms", "arrival_us", "service_us"])
-        for j, a, s, ms in zip(pdf["job_id"].tolist(), pdf["arrival_us"].tolist(),
-                               pdf["service_us"].tolist(), pdf["rec_ms"].tolist()):
-            if j in seen:
-                continue
-            seen[j] = int(ms)
-            pj.append(int(j))
-            pa.append(int(a))
-            ps.append(int(s))
-    wm = state.getCurrentWatermarkMs()
-    # No record still to come is older than the watermark, and none arrived
-    # more than max_delay before it was logged: earlier arrivals are final.
-    frontier_us = (wm - max_delay_ms - origin_ms) * 1000
-    order = sorted(range(len(pj)), key=lambda i: (pa[i], pj[i]))
-    out_j, out_arr, out_srv, out_st, out_done = [], [], [], [], []
-    keep = []
-    for i in order:
-        if pa[i] < frontier_us:
-            k = min(range(servers), key=lambda m: (free[m], m))
-            start = max(pa[i], free[k])
-            free[k] = start + ps[i]
-            out_j.append(pj[i])
-            out_arr.append(pa[i])
-            out_srv.append(k + 1)
-            out_st.append(start)
-            out_done.append(free[k])
-        else:
-            keep.append(i)
-    pj, pa, ps = [pj[i] for i in keep], [pa[i] for i in keep], [ps[i] for i in keep]
-    seen = {j: ms for j, ms in seen.items() if ms + remember_ms >= wm}
-    state.update((free, pj, pa, ps, list(seen), list(seen.values())))
-    if pj:
-        state.setTimeoutTimestamp(max(wm + 1, origin_ms + min(pa) // 1000 + max_delay_ms + 1))
-    if out_j:
-        start = np.asarray(out_st, dtype=np.int64)
-        yield pd.DataFrame({
-            "queue_id": np.full(len(out_j), key[0], dtype=np.int64),
-            "job_id": np.asarray(out_j, dtype=np.int64),
-            "server": np.asarray(out_srv, dtype=np.int32),
-            "start_us": start,
-            "completion_us": np.asarray(out_done, dtype=np.int64),
-            "wait_us": start - np.asarray(out_arr, dtype=np.int64)})
-
-
-def assign_increments(stream: DataFrame, servers: int, origin: str,
-                      max_delay_ms: int = MAX_RECORD_DELAY_MS,
-                      remember_ms: int = RESEND_WINDOW_MS, delay: str = "1 hour") -> DataFrame:
-    """Per-queue first-come-first-served replay of a log stream; every job is
-    emitted once, when its place in (arrival, job id) order is final.
-    ``origin`` is the timestamp that arrival offsets count from."""
-    origin_ms = int(pd.Timestamp(origin, tz="UTC").value // 1_000_000)
-    return _timed(stream, delay).groupBy("queue_id").applyInPandasWithState(
-        partial(_assign_queue, servers=servers, origin_ms=origin_ms,
-                max_delay_ms=max_delay_ms, remember_ms=remember_ms),
-        ASSIGN_SCHEMA, ASSIGN_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+def assign_servers(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                   servers: int = 2, origin: str = "2024-01-01", files_per_batch: int | None = None,
+                   max_delay_ms: int = MAX_RECORD_DELAY_MS, remember_ms: int = RESEND_WINDOW_MS) -> DataFrame:
+    """Bring the streamed assignments at ``sink`` up to date with ``source``
+    and return them: every job once, when its place in (arrival, job id)
+    order is final.
+
+    Of a job's records with a known service time the first counts, in whatever
+    queue.  ``origin`` is the UTC time that arrival offsets, which are not
+    negative, count from.  Micro-batches must come in ``recorded_at`` order.
+    """
+    origin_us = calendar.timegm(time.strptime(origin, "%Y-%m-%d")) * 1_000_000
+    q = (read_log_stream(spark, source, files_per_batch).writeStream
+         .foreachBatch(partial(_land_assignments, sink=sink, servers=servers, origin_us=origin_us,
+                               max_delay_ms=max_delay_ms, remember_ms=remember_ms))
+         .option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return read_appended(spark, sink, "assigned", spark.createDataFrame([], ASSIGN_SCHEMA))
 
 
-def assign_servers(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                   servers: int = 2, origin: str = "2024-01-01",
-                   files_per_batch: int | None = None) -> DataFrame:
-    """Bring the streamed assignments at ``sink`` up to date with ``source``."""
-    _run(assign_increments(read_log_stream(spark, source, files_per_batch), servers, origin),
-         sink, checkpoint)
-    return spark.read.schema(ASSIGN_SCHEMA).parquet(sink)
+def late_records(spark: SparkSession, sink: str) -> DataFrame:
+    """Records of :func:`assign_servers` that came later than its bound allows.
+    ``placed`` tells whether their job still found its place; the others, and
+    jobs without an arrival time, are missing from the assignments."""
+    jobs = read_appended(spark, sink, "jobs", spark.createDataFrame([], PLACED_SCHEMA))
+    return jobs.where(F.col("late") | ~F.col("placed")).drop("late")

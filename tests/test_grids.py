@@ -21,6 +21,8 @@ CASES = [
     (plans.clip_bbox, plans.BOXED_RAINFALL_SQL),
     (plans.interpolate_frames, plans.DAY_TO_DAY_TWEEN_SQL),
     (plans.rainfall_monthly_totals, plans.MONTHLY_CELL_RAINFALL_SQL),
+    (plans.rainfall_extremes, plans.CELL_YEAR_EXTREMES_SQL),
+    (plans.regional_daily_rainfall, plans.REGION_BY_DAY_SQL),
 ]
 
 
@@ -87,3 +89,11 @@ def test_monthly_totals_known_case(spark):
     assert got == {(1, 70.0): (2, 1, 2.5, 2.5), (1, 71.0): (1, 1, 4.0, 4.0),
                    (2, 70.0): (1, 1, 9.0, 9.0),
                    (2, 71.0): (1, 1, 7.0, 7.0)}
+
+
+def test_extremes_end_spells_at_missing_days(spark):
+    # Made-up cell: wet 1 to 3 January and 5 to 10 January, dry on the 11th.
+    rain = {1: 2.0, 2: 12.0, 3: 1.0, 5: 1.0, 6: 1.0, 7: 25.0, 8: 1.0, 9: 1.0, 10: 3.0, 11: 0.5}
+    rows = [("f", d, 44560.0 + d, [70.0], [10.0], [v], None) for d, v in rain.items()]
+    got = grids.yearly_extremes(slice_df(spark, rows)).first()
+    assert tuple(got) == (70.0, 10.0, 2023, 10, 47.0, 25.0, 31.0, pytest.approx(47 / 9), 2, 1, 1, 6)

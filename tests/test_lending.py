@@ -9,6 +9,8 @@ from tests.compare import assert_same_rows
 CASES = [
     (plans.fines_by_member, plans.FINE_TOTAL_PER_MEMBER_SQL),
     (plans.fine_totals_compared, plans.CHARGED_VERSUS_LOAN_FINES_SQL),
+    (plans.fine_payment_balance, plans.MEMBER_BALANCE_SQL),
+    (plans.book_supply, plans.COPIES_NEEDED_SQL),
 ]
 
 

@@ -331,3 +331,28 @@ if given is not None:
                for r in queues.busy_periods(rep).collect()}
         replay = brute_force([(q, j, a, s, 0) for q, j, a, s in rows], servers)
         assert got == brute_force_periods(replay, {j: a for _q, j, a, _s in rows})
+
+
+def test_queue_lengths_by_hour_match_a_scan(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    hour = 3_600_000_000
+    jobs = plans.assign_servers(spark, d).collect()
+    waits, serves, moves = {}, {}, {}
+    for r in jobs:
+        for spent, a, b in ((waits, r.start_us - r.wait_us, r.start_us), (serves, r.start_us, r.completion_us)):
+            for h in range(a // hour, (b - 1) // hour + 1) if b > a else ():
+                spent[r.queue_id, h] = spent.get((r.queue_id, h), 0) + min(b, (h + 1) * hour) - max(a, h * hour)
+        if r.wait_us:
+            moves.setdefault(r.queue_id, []).extend([(r.start_us - r.wait_us, 1), (r.start_us, -1)])
+    most = {}
+    for q, own in moves.items():
+        own += [(h * hour, 0) for k, h in waits.keys() | serves.keys() if k == q]
+        change = {}
+        for at, c in own:
+            change[at] = change.get(at, 0) + c
+        level = 0
+        for at in sorted(change):
+            level += change[at]
+            most[q, at // hour] = max(most.get((q, at // hour), 0), level)
+    got = {(r.queue_id, r.hour): (r.mean_waiting, r.mean_in_service, r.max_waiting) for r in plans.queue_length_by_hour(spark, d).collect()}
+    assert got == {k: (waits.get(k, 0) / hour, serves.get(k, 0) / hour, most.get(k, 0)) for k in waits.keys() | serves.keys()}

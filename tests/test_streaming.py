@@ -54,3 +54,19 @@ def test_hourly_arrivals_count_each_job_once(spark):
         if j is not None:
             want.setdefault((q, None if a is None else a // 3_600_000_000), set()).add(j)
     assert got == {k: len(v) for k, v in want.items()}
+
+
+def test_records_past_the_delay_bound_are_reported(spark):
+    # Made-up log: job 2 arrived before job 1 but is logged five days later.
+    t0, hour = dt.datetime(2024, 1, 1), 3_600_000_000
+    rows = [(1, 1, "F1", 2 * hour, 60, t0 + dt.timedelta(hours=3)),
+            (None, None, None, None, None, t0 + dt.timedelta(days=5)),
+            (2, 1, "F2", hour, 60, t0 + dt.timedelta(days=5, hours=2)),
+            (3, 1, "F3", 119 * hour, 60, t0 + dt.timedelta(days=5, hours=3)),
+            (None, None, None, None, None, t0 + dt.timedelta(days=10))]
+    source, sink, ckpt = tempfile.mkdtemp(prefix="landing-"), scratch_path(spark, "sink"), scratch_path(spark, "ckpt")
+    for i, part in enumerate([rows[:2], rows[2:]]):
+        spark.createDataFrame(part, runway.LOG_SCHEMA).coalesce(1).write.parquet(f"{source}/part={i}")
+        got = runway.assign_servers(spark, source, sink, ckpt)
+    assert sorted((r.job_id, r.server, r.start_us) for r in got.collect()) == [(1, 1, 2 * hour), (3, 2, 119 * hour)]
+    assert [(r.job_id, r.placed) for r in runway.late_records(spark, sink).collect()] == [(2, False)]
