@@ -80,19 +80,24 @@ def queue_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.busy_periods(_replayed(spark, data_dir))
 
 
+def _staged(df: DataFrame) -> DataFrame:
+    """``df`` written once, for jobs that read a replay several times."""
+    path = scratch_path(df.sparkSession, "replayed-jobs")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def queue_length_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = scratch_path(spark, "replayed-jobs")
-    _replayed(spark, data_dir).write.parquet(staged)
-    return queues.hourly_lengths(spark.read.parquet(staged))
+    return queues.hourly_lengths(_staged(_replayed(spark, data_dir)))
 
 
 def wait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.histogram(queues.wait_minutes(_replayed(spark, data_dir)),
+    return distributions.histogram(_staged(queues.wait_minutes(_replayed(spark, data_dir))),
                                    "w", "queue_id", bins=15)
 
 
 def wait_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.kernel_density(queues.wait_minutes(_replayed(spark, data_dir)),
+    return distributions.kernel_density(_staged(queues.wait_minutes(_replayed(spark, data_dir))),
                                         "w", "queue_id", points=200, bins=15)
 
 
@@ -119,11 +124,7 @@ def queue_report(log: DataFrame, out_dir: str, servers: int = RUNWAYS,
     what was written, so the replay runs once and later stages recompute
     from the written table, not from the log.
     """
-    spark = log.sparkSession
-    rep = queues.assign_servers(queues.distinct_jobs(log), servers)
-    staged = scratch_path(spark, "replayed-jobs")
-    rep.write.parquet(staged)
-    jobs = spark.read.parquet(staged)
+    jobs = _staged(queues.assign_servers(queues.distinct_jobs(log), servers))
     util = queues.server_utilization(jobs, horizon_us)
     waits = queues.wait_minutes(jobs)
     _write_concurrently({

@@ -60,9 +60,9 @@ def fit_models(flagged: DataFrame, missing: list[str], models=None) -> dict[str,
     return {name: fit.where(F.col("model") == name) for name in present}
 
 
-def _fits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+def _fits(spark: SparkSession, data_dir: str, models=None) -> tuple[DataFrame, dict]:
     flagged, missing = flagged_sample(_survey(spark, data_dir))
-    return flagged, fit_models(flagged, missing)
+    return flagged, fit_models(flagged, missing, models)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -100,8 +100,8 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, fits = _fits(spark, data_dir)
-    return _coefficients({"base": fits["base"]}).select("model", "term", "coef", "n_obs")
+    _, fits = _fits(spark, data_dir, {"base": BASE_TERMS})
+    return _coefficients(fits).select("model", "term", "coef", "n_obs")
 
 
 def ols_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +187,32 @@ def ols_fit_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
         *keys, "term", "coef", "n_obs")
 
 
+def gap_decomposition(flagged: DataFrame) -> DataFrame:
+    """The gap in mean log wage between men and all others, by term: the part
+    ``explained`` by different means, at men's returns, and the part due to
+    different returns.  Without rows in both groups there is no result."""
+    terms = [t for t in EXTENDED_TERMS if t != "gender_dummy"]
+    rows = model_rows(flagged, BASE_TERMS, keep=["row_id", *EXTENDED_TERMS[len(BASE_TERMS):]])
+    group = ["gender_dummy"]
+    coefs = regression.coefficient_table(regression.ols_fit(rows, RESPONSE, terms, by=group), terms, group)
+    mean = lambda term, value: F.struct(F.lit(term).alias("term"), value.alias("mean"))
+    means = (rows.groupBy(*group).agg(*[F.avg(t).alias(t) for t in terms])
+             .select(*group, F.inline(F.array(mean(regression.CONST, F.lit(1.0)), *[mean(t, F.col(t)) for t in terms]))))
+    of = lambda value, male: F.max(F.when(F.col("gender_dummy") == male, F.col(value)))
+    both = coefs.join(means, [*group, "term"]).groupBy("term").agg(
+        of("mean", 1).alias("mean_male"), of("mean", 0).alias("mean_other"),
+        of("coef", 1).alias("coef_male"), of("coef", 0).alias("coef_other")).dropna()
+    return both.withColumns({"explained": F.expr("(mean_male - mean_other) * coef_male"),
+                             "unexplained": F.expr("mean_other * (coef_male - coef_other)")})
+
+
+def wage_gap_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    flagged, _ = flagged_sample(_survey(spark, data_dir))
+    return gap_decomposition(flagged)
+
+
 def wage_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    flagged, fits = _fits(spark, data_dir)
+    flagged, fits = _fits(spark, data_dir, {"base": BASE_TERMS})
     rows = model_rows(flagged, BASE_TERMS)
     return regression.predictions(rows, fits["base"], RESPONSE, BASE_TERMS).select(
         "row_id", "log_wage", "fitted", "residual")

@@ -19,15 +19,18 @@ NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan
 
 
 def read_csv(spark: SparkSession, path: str, rename: dict[str, str], schema: T.StructType,
-             na_tokens=NA_TOKENS) -> DataFrame:
+             na_tokens=NA_TOKENS, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV file (or folder of parts) into ``schema``.
 
     ``rename`` maps original headers (which may hold dots, brackets and
     spaces) to the schema's names; headers not in it are expected under the
     schema's own name.  Text is kept exactly, white space included.
+
+    Quoted text may hold line breaks.  A file is then one task; without
+    ``multi_line`` large files are split, and every line must be a row.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("multiLine", True).option("escape", '"')
+           .option("multiLine", multi_line).option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     by_name = {v: k for k, v in rename.items()}

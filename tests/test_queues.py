@@ -102,6 +102,10 @@ def test_histogram_and_density_known_case(spark):
     d = distributions.kernel_density(df, "w", "queue_id").collect()
     assert len(d) == 200
     assert d[0].bandwidth == pytest.approx(1.024993, abs=1e-6)
+    for r in d[::40]:
+        kernels = sum(math.exp(-((r.x - w) / r.bandwidth) ** 2 / 2) for w in [0.0, 0.0, 3.0, 2.0, 0.0])
+        assert r.density == pytest.approx(kernels / (5 * r.bandwidth * math.sqrt(2 * math.pi)))
+        assert r.scaled == pytest.approx(r.density * 5 * 3 / 15)
 
 
 def test_histogram_constant_values(spark):
@@ -139,6 +143,8 @@ def test_min_servers_meets_target(spark):
     assert got[1][0] == 2 and got[1][1] == pytest.approx(1.050420, abs=1e-6)
     assert got[3][0] == 1
     assert got[2][0] >= 5 and got[2][1] <= 2.0
+    one_less = queues.erlang_columns(F.lit(50.0), F.lit(12.0), got[2][0] - 1)["wq_min"]
+    assert spark.range(1).select(one_less).first()[0] > 2.0
 
 
 def test_duration_labels(spark):
@@ -356,3 +362,33 @@ def test_queue_lengths_by_hour_match_a_scan(spark, data_root):
             most[q, at // hour] = max(most.get((q, at // hour), 0), level)
     got = {(r.queue_id, r.hour): (r.mean_waiting, r.mean_in_service, r.max_waiting) for r in plans.queue_length_by_hour(spark, d).collect()}
     assert got == {k: (waits.get(k, 0) / hour, serves.get(k, 0) / hour, most.get(k, 0)) for k in waits.keys() | serves.keys()}
+
+
+def test_job_tables_of_a_known_case(spark):
+    # Made-up jobs on one server: the second waits an hour, the third arrives when it leaves.
+    hour, minute = 3_600_000_000, 60_000_000
+    jobs = spark.createDataFrame([(1, 7, 0, 2 * hour), (1, 8, hour, hour), (1, 9, 3 * hour, 30 * minute)],
+                                 "queue_id long, job_id long, arrival_us long, service_us long")
+    replayed = queues.assign_servers(jobs, 1)
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(queues.queue_durations(replayed)) == [
+        (1, 7, 0, 2 * hour, 2 * hour, 1, 0, 0, 2 * hour), (1, 8, hour, hour, 3 * hour, 1, 1, hour, 2 * hour),
+        (1, 9, 3 * hour, 30 * minute, 3 * hour + 30 * minute, 1, 3, 0, 30 * minute)]
+    assert rows(queues.job_timeline(replayed)) == [(1, 7, 1, 0.0, 2.0), (1, 8, 2, 1.0, 3.0), (1, 9, 3, 3.0, 3.5)]
+    assert rows(queues.hourly_arrivals(replayed)) == [(1, 0, 1, 0.0), (1, 1, 1, 60.0), (1, 3, 1, 0.0)]
+    assert rows(queues.hourly_lengths(replayed)) == [(1, 0, 0.0, 1.0, 0), (1, 1, 1.0, 1.0, 1), (1, 2, 0.0, 1.0, 0), (1, 3, 0.0, 0.5, 0)]
+
+
+def test_busy_queue_needs_few_replays(spark, monkeypatch):
+    # Made-up queue that never empties, on two servers: work stays in proportion to the slices.
+    jobs = spark.range(3000).selectExpr("1L AS queue_id", "id AS job_id", "id * 10 AS arrival_us", "30 + id % 7 AS service_us")
+    ordered = sequential.order_jobs(jobs, 12)
+    replays, where = [], type(ordered).where
+    monkeypatch.setattr(type(ordered), "where", lambda df, cond: replays.append(str(cond)) or where(df, cond))
+    got = {r.job_id: r.completion_us for r in sequential.replay_ordered(ordered, 2).collect()}
+    free = [0, 0]
+    for i in range(3000):
+        k = free.index(min(free))
+        free[k] = max(free[k], 10 * i) + 30 + i % 7
+        assert got[i] == free[k]
+    assert 12 + sum(c.count(",") for c in replays) <= 3 * 12 + len(replays)

@@ -199,3 +199,19 @@ def test_regressor_that_is_constant_in_a_group(spark):
     a = np.array([[1.0, x, z] for g, x, z, _ in rows if g == "a"])
     want = np.linalg.lstsq(a, [y for g, _, _, y in rows if g == "a"], rcond=None)[0]
     assert np.allclose(coef["a"], want, atol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_gap_parts_add_up_to_the_gap(spark, data_root, folder):
+    flagged, _ = plans.flagged_sample(plans._survey(spark, os.path.join(data_root, folder)))
+    terms = ["age", "edu_years", "sector", "social_group", "firm_size", "occupation"]
+    rows = plans.model_rows(flagged, plans.BASE_TERMS, keep=terms[2:]).toPandas()
+    got = {r.term: r for r in plans.gap_decomposition(flagged).collect()}
+    assert set(got) == {"const", *terms}
+    mean = rows.groupby("gender_dummy")["log_wage"].mean()
+    assert sum(r.explained + r.unexplained for r in got.values()) == pytest.approx(mean[1] - mean[0])
+    for group, coef in ((1, "coef_male"), (0, "coef_other")):
+        own = rows[rows.gender_dummy == group]
+        x = np.column_stack([np.ones(len(own)), own[terms].to_numpy(float)])
+        want = np.linalg.lstsq(x, own["log_wage"].to_numpy(float), rcond=None)[0]
+        assert [got[t][coef] for t in ["const", *terms]] == pytest.approx(want.tolist(), abs=1e-7)
