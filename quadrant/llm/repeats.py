@@ -4,7 +4,8 @@ starts earlier in the corpus.
 1. Equal strings contain equal anchors: the least-hashed short substring of
    each.  Neighbouring strings with one anchor form a segment, so a document
    yields one row per ~40 bytes.  Rows meet by anchor; a segment equal to an
-   earlier one repeats as a whole.
+   earlier one repeats as a whole.  Under the most frequent anchors, copies are
+   recognised before rows move, and the others meet by content.
 2. Where an anchor stands in different segments, their texts are joined and
    put in suffix order.  Breadth-first backward extension on the
    Burrows-Wheeler transform finds common prefixes by increasing length and
@@ -34,6 +35,13 @@ ANCHOR = 24
 #: Bytes of text that are put in suffix order at once.
 SORTED_BYTES = 1 << 20
 
+#: How many frequent anchors are dealt out by content, and how often one of them
+#: stands in some piece of text.  Neither changes the result.
+FREQUENT, OFTEN = 1_000, 8
+
+#: How a segment finds its likes: by anchor, by content, or it is known to repeat.
+BY_ANCHOR, BY_CONTENT, KNOWN = range(3)
+
 
 def _slide(h: np.ndarray, width: int) -> np.ndarray:
     """Least value of every run of ``width`` entries."""
@@ -121,20 +129,42 @@ def _suffix_order(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
         known += ahead
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _often(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Anchors that a piece of text has often."""
+    for batch in batches:
+        for piece in pieces(batch.column("text")):
+            anchor, n = np.unique(segments(piece.data, piece.bounds, length)[0], return_counts=True)
+            yield pa.record_batch([anchor[n >= OFTEN].view(np.int64), n[n >= OFTEN]], names=["anchor", "n"])
+
+
+def frequent_anchors(texts: DataFrame, length: int) -> np.ndarray:
+    """Up to ``FREQUENT`` anchors that would crowd one task."""
+    counts = texts.select("text").mapInArrow(lambda b: _often(b, length), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return np.array([r["anchor"] for r in counts.orderBy(F.desc("n"), "anchor").limit(FREQUENT).collect()], np.int64)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         docs = batch.column("doc").to_numpy()
         for piece in pieces(batch.column("text")):
             anchor, content, doc, start, n = segments(piece.data, piece.bounds, length)
-            yield pa.record_batch([anchor.view(np.int64), content.view(np.int64), docs[piece.rows][doc], start * length + n - 1],
-                                  names=["anchor", "content", "doc", "place"])
+            rows = np.stack([anchor.view(np.int64), content.view(np.int64), docs[piece.rows][doc], start * length + n - 1])
+            meets = np.full(len(doc), BY_ANCHOR)
+            crowd = np.flatnonzero(np.isin(rows[0], frequent))
+            crowd = crowd[np.lexsort(rows[::-1, crowd])]
+            meets[crowd] = BY_CONTENT
+            same = rows[:, crowd[1:]] == rows[:, crowd[:-1]]
+            # Copies of one row stay together: which is earlier is not known of them.
+            first = np.maximum.accumulate(np.where(np.r_[True, ~(same[0] & same[1])][:len(crowd)], np.arange(len(crowd)), 0))
+            meets[crowd[(rows[2:, crowd] != rows[2:, crowd[first]]).any(axis=0)]] = KNOWN
+            yield pa.record_batch([*rows, meets], names=["anchor", "content", "doc", "place", "meets"])
 
 
 def _settle(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """From segments in the order anchor, content, document, place: those equal
-    to an earlier one, and, where an anchor has several contents, the first
-    segment of each (``open``)."""
-    last, held = np.zeros((4, 0), np.int64), None
+    """From segments in the order meets, anchor, content, document, place: those
+    equal to an earlier one, and, where an anchor has several contents or is
+    frequent, the first segment of each (``open``)."""
+    last, held = np.zeros((5, 0), np.int64), None
 
     def rows(picked: np.ndarray, is_open: np.ndarray) -> pa.RecordBatch:
         start = picked[3] // length
@@ -142,9 +172,13 @@ def _settle(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                                names=["anchor", "doc", "start", "end", "open"])
 
     for batch in batches:
-        if not batch.num_rows:
-            continue
         now = np.stack([c.to_numpy() for c in batch.columns])
+        known = now[4] == KNOWN
+        if known.any():
+            yield rows(now[:, known], np.zeros(known.sum(), bool))
+            now = now[:, ~known]
+        if not now.size:
+            continue
         same = now == np.concatenate([last if last.size else ~now[:, :1], now[:, :-1]], axis=1)
         last = now[:, -1:]
         same_content = same[0] & same[1]
@@ -154,7 +188,7 @@ def _settle(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             fresh = ~same[0][heads]  # the first content of its anchor
             if held is not None and not fresh[0]:
                 yield rows(held, np.ones(1, bool))
-            is_open[heads] = ~fresh | np.r_[~fresh[1:], False]
+            is_open[heads] = ~fresh | np.r_[~fresh[1:], False] | (now[4][heads] == BY_CONTENT)
             held = now[:, heads[-1:]] if fresh[-1] and not is_open[heads[-1]] else None
         chosen = is_open | (same_content & ~(same[2] & same[3]))  # a repeated row is no earlier one
         if chosen.any():
@@ -232,9 +266,11 @@ def repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     overlap; documents without any are left out."""
     spark = docs.sparkSession
     texts = docs.select(id_key(F.col(doc_id)).alias("doc"), F.col(text).alias("text"))
-    order = ["anchor", "content", "doc", "place"]
-    cut = texts.mapInArrow(lambda b: _cut(b, length), "anchor long, content long, doc long, place long")
-    settled = (cut.repartition("anchor").sortWithinPartitions(*order)
+    frequent = frequent_anchors(texts, length)
+    cut = texts.mapInArrow(lambda b: _cut(b, length, frequent), "anchor long, content long, doc long, place long, meets long")
+    meeting = F.when(F.col("meets") == BY_ANCHOR, F.col("anchor")).when(F.col("meets") == BY_CONTENT, F.col("content")).otherwise(F.xxhash64("doc", "place"))
+    settled = (cut.repartition(meeting).sortWithinPartitions("meets", "anchor", "content", "doc", "place")
+               .select("anchor", "content", "doc", "place", "meets")
                .mapInArrow(lambda b: _settle(b, length), "anchor long, doc long, start long, end long, open boolean"))
     path = scratch_path(spark, "repeats")
     settled.write.parquet(f"{path}/settled")

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quadrant.llm import contamination, language, licenses, linkgraph, maintext, packing, quality, repeats, similar, toxicity
@@ -69,8 +70,12 @@ def test_contamination_equals_a_scan(spark, docs, none):
     assert contamination.find_contamination(none, bench).count() == 0
 
 
-@pytest.mark.parametrize("most_segments", [5000, 1])
-def test_repeats_equal_a_scan(docs, none, most_segments):
+@pytest.mark.parametrize(("most_segments", "often"), [(5000, None), (1, None), (5000, 1), (1, 3)])
+def test_repeats_equal_a_scan(docs, none, monkeypatch, most_segments, often):
+    if often:  # treat anchors that occur this often as frequent
+        data = [np.frombuffer((t or "").encode(), np.uint8) for _, t, *_ in made_up_texts()]
+        anchors = Counter(a for d in data for a in repeats.segments(d, np.array([0, len(d)]), 100)[0].view(np.int64).tolist())
+        monkeypatch.setattr(repeats, "frequent_anchors", lambda *_: np.array([a for a, n in anchors.items() if n >= often]))
     texts = dict(r[:2] for r in made_up_texts())
     seen, want = set(), {}
     for i in sorted(texts, key=lambda i: (i is not None, i or 0)):
@@ -88,6 +93,14 @@ def test_repeats_equal_a_scan(docs, none, most_segments):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_frequent_anchors_of_a_shared_line(spark):
+    line = "a line that very many of these texts share, long enough to hold strings of a hundred bytes and a few more of them"
+    texts = spark.createDataFrame([(f"{i * 7919} {line} {i * 104729}",) for i in range(50)], "text string").coalesce(1)
+    found = repeats.frequent_anchors(texts, 100)
+    own = repeats.segments(np.frombuffer(line.encode(), np.uint8), np.array([0, len(line)]), 100)[0].view(np.int64)
+    assert len(found) and set(own) & set(found)
+
+
 def test_similar_groups_equal_all_pairs(docs, none):
     texts = dict(r[:2] for r in made_up_texts())
     sets = {}
@@ -146,7 +159,6 @@ def test_quality_counts_and_monotonic_trees(spark, docs):
 def test_packing_bounds_are_the_best(docs):
     from itertools import combinations
 
-    import numpy as np
     lengths, counts = np.array([3.0, 5, 9, 10, 20, 21, 40]), np.array([5.0, 1, 7, 2, 3, 9, 1])
     cost = lambda bounds: sum(c * min(b for b in bounds if b >= n) for n, c in zip(lengths, counts))
     best = min(cost((*c, 40)) for c in combinations(lengths[:-1], 2))
