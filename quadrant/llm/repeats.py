@@ -281,16 +281,17 @@ def repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
      .write.parquet(f"{path}/segments"))
     segments_ = spark.read.parquet(f"{path}/segments")
     crowded = segments_.groupBy("anchor").count().where(F.col("count") > most_segments).select("anchor")
-    few, many = segments_.join(crowded, "anchor", "left_anti"), segments_.join(crowded, "anchor", "left_semi")
+    # The largest crowds are told apart without moving them; there are at most as many as frequent anchors.
+    large = F.col("anchor").isin([r["anchor"] for r in crowded.where(F.col("anchor").isin(frequent.tolist())).collect()])
+    others = segments_.where(~large)
+    few = others.join(crowded, "anchor", "left_anti")
+    many = segments_.where(large).unionByName(others.join(crowded, "anchor", "left_semi"))
     found = (few.repartition("anchor").sortWithinPartitions("anchor", "doc", "start")
              .mapInArrow(lambda b: _expand(b, length), "doc long, start long, end long"))
     strings = many.mapInArrow(lambda b: _every_string(b, length), "string long, doc long, start long")
-    first = strings.groupBy("string").agg(F.min("doc").alias("first_doc"), F.count("*").alias("n")).where("n > 1")
-    # Within its first document a string's later starts repeat too.
-    own = (strings.join(first, "string").where(F.col("doc") == F.col("first_doc"))
-           .groupBy("string", "doc").agg(F.min("start").alias("first_start")))
-    split = (strings.join(own.withColumnRenamed("doc", "first_doc"), "string")
-             .where((F.col("doc") > F.col("first_doc")) | (F.col("start") > F.col("first_start")))
+    first = (strings.groupBy("string").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("string", "first"))
+    split = (strings.join(first, "string").where(F.struct("doc", "start") > F.col("first"))
              .select("doc", "start", (F.col("start") + length).alias("end")))
     return (settled.where("not open").select("doc", "start", "end").union(found).union(split)
             .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
