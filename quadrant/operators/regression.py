@@ -402,9 +402,13 @@ def omnibus_columns(n: Column, skew: Column, kurt: Column) -> tuple[Column, Colu
     return k2, F.exp(-k2 / 2.0)
 
 
+def _group_name(keys: list[str]) -> Column:
+    return F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys])
+
+
 def durbin_watson_parts(resid: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Per group of ``keys``: the sum of squared differences of consecutive
-    residuals in ``order``.
+    """Per group of ``keys``, named ``_grp``: the sum of squared differences of
+    consecutive residuals in ``order``.
 
     The rows are range-sorted into slices; each slice sums its own
     differences and reports its first and last residual, and a window over
@@ -412,8 +416,7 @@ def durbin_watson_parts(resid: DataFrame, keys: list[str], order: list[str]) ->
     straddle slice boundaries.  No task holds a whole group.
     """
     key = "_grp"
-    r = resid.select(F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys]).alias(key),
-                     *keys, *order, "residual")
+    r = resid.select(_group_name(keys).alias(key), *order, "residual")
     ordered = sequential.order_by_range(r, [key] + order + ["residual"], pin=False)
     parts = ordered.mapInPandas(partial(_slice_diffs, key=key), T.StructType([
         T.StructField("_slice", T.IntegerType()), T.StructField(key, T.StringType()),
@@ -422,9 +425,7 @@ def durbin_watson_parts(resid: DataFrame, keys: list[str], order: list[str]) ->
     w = Window.partitionBy(key).orderBy("_slice")
     prev = F.lag("last_e").over(w)
     bridged = parts.withColumn("_b", F.coalesce((F.col("first_e") - prev) ** 2, F.lit(0.0)))
-    sums = bridged.groupBy(key).agg(F.sum(F.col("inner") + F.col("_b")).alias("dw_num"))
-    names = r.select(key, *keys).dropDuplicates([key])
-    return sums.join(names, key).drop(key)
+    return bridged.groupBy(key).agg(F.sum(F.col("inner") + F.col("_b")).alias("dw_num"))
 
 
 def _slice_diffs(batches, key: str):
@@ -465,7 +466,7 @@ def residual_diagnostics(resid: DataFrame, fit: DataFrame, keys: list[str],
     jb = F.col("_n") / 6.0 * (F.col("skew") ** 2 + (F.col("kurtosis") - 3.0) ** 2 / 4.0)
     dw = durbin_watson_parts(resid, keys, order)
     k2, k2_p = omnibus_columns(F.col("_n").cast("double"), F.col("skew"), F.col("kurtosis"))
-    out = (mom.join(dw, keys).join(fit.select(*keys, "condition_number"), keys)
+    out = (mom.withColumn("_grp", _group_name(keys)).join(dw, "_grp").join(fit.select(*keys, "condition_number"), keys)
            .withColumn("jarque_bera", jb))
     return out.select(*keys, "skew", "kurtosis", "jarque_bera",
                       F.exp(-F.col("jarque_bera") / 2.0).alias("jb_pvalue"),
