@@ -1,7 +1,8 @@
 """Per-group distributions of a numeric column: equal-width histograms and
-Gaussian kernel densities, as tables rather than plots.
+Gaussian kernel densities, as tables rather than plots, and a test for the
+exponential distribution.
 
-Both need per-group statistics (least and greatest value, count, standard
+The first two need per-group statistics (least and greatest value, count, standard
 deviation) back on every row.  These come from one partial-aggregated
 ``groupBy`` and are joined on the group key: one row per group, broadcast by
 adaptive execution when small.
@@ -10,10 +11,15 @@ adaptive execution when small.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quadrant.operators import sequential
+
 
 def _range_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     return df.groupBy(group).agg(
@@ -94,3 +100,50 @@ def kernel_density(df: DataFrame, value: str, group: str, points: int = 200,
                     dens.alias("density"),
                     (dens * F.col("_n") * (F.col("_max") - F.col("_min")) / F.lit(bins))
                     .alias("scaled")))
+
+
+def _before(ordered: DataFrame, keys: list[str], last: Column, over_slices: Callable[[WindowSpec], Column]) -> DataFrame:
+    """``ordered`` with ``_before``: what the earlier slices of a row's group
+    pass on, from one row per group and slice."""
+    ends = ordered.groupBy(*keys, sequential.SLICE).agg(last.alias("_end"))
+    ends = ends.withColumn("_before", over_slices(Window.partitionBy(*keys).orderBy(sequential.SLICE)))
+    names = [*keys, sequential.SLICE]
+    ends = ends.select(*[F.col(k).alias(f"_{i}") for i, k in enumerate(names)], "_before")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{i}")) for i, k in enumerate(names)])
+    return ordered.join(ends, same).drop(*[f"_{i}" for i in range(len(names))])
+
+
+def arrival_gaps(jobs: DataFrame) -> DataFrame:
+    """``queue_id`` and ``gap_us``, the time since the queue's previous arrival
+    (since 0 for its first job).  Queues are split into range slices."""
+    ordered = sequential.order_by_range(jobs.select("queue_id", "arrival_us", "job_id"), ["queue_id", "arrival_us", "job_id"])
+    slices = _before(ordered, ["queue_id"], F.max("arrival_us"), lambda w: F.lag("_end").over(w))
+    own = F.lag("arrival_us").over(Window.partitionBy("queue_id", sequential.SLICE).orderBy("arrival_us", "job_id"))
+    return slices.select("queue_id", (F.col("arrival_us") - F.coalesce(own, "_before", F.lit(0))).alias("gap_us"))
+
+
+def exponential_test(samples: DataFrame, keys: list[str], value: str, limit: float = 1.094) -> DataFrame:
+    """Per group of ``keys``: ``n``, ``mean``, ``cv`` (sample deviation / mean),
+    ``ks`` (largest distance between the sample's distribution and the
+    exponential one of that mean), Stephens's ``statistic`` for an estimated
+    mean, and ``exponential``, whether it stays within ``limit`` (5% level).
+
+    Values are not negative; nulls are left out.  Where the mean is 0, all but
+    ``n`` and ``mean`` are null.  Equal values are counted first, and the
+    running counts are split into range slices.
+    """
+    known = samples.where(F.col(value).isNotNull())
+    stats = known.groupBy(*keys).agg(F.count("*").alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("_sd"))
+    jumps = sequential.order_by_range(known.groupBy(*keys, value).agg(F.count("*").alias("_c")), [*keys, value])
+    slices = _before(jumps, keys, F.sum("_c"), lambda w: F.sum("_end").over(w) - F.col("_end"))
+    own = F.sum("_c").over(Window.partitionBy(*keys, sequential.SLICE).orderBy(value))
+    names = [F.col(k).alias(f"_{i}") for i, k in enumerate(keys)]
+    steps = slices.select(*names, F.col(value).alias("_x"), "_c", (own + F.col("_before")).alias("_upto"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{i}")) for i, k in enumerate(keys)])
+    expected = 1 - F.exp(-F.col("_x") / F.when(F.col("mean") > 0, F.col("mean")))
+    apart = F.greatest(F.col("_upto") / F.col("n") - expected, expected - (F.col("_upto") - F.col("_c")) / F.col("n"))
+    root = F.sqrt("n")
+    statistic = (F.col("ks") - 0.2 / F.col("n")) * (root + 0.26 + 0.5 / root)
+    return (steps.join(stats, same).groupBy(*keys, "n", "mean", "_sd").agg(F.max(apart).alias("ks"))
+            .select(*keys, "n", "mean", (F.col("_sd") / F.when(F.col("mean") > 0, F.col("mean"))).alias("cv"), "ks",
+                    statistic.alias("statistic"), (statistic <= limit).alias("exponential")))

@@ -157,6 +157,16 @@ def runway_queue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue_report(_log(spark, data_dir), scratch_path(spark, "runway-report"))
 
 
+def mmc_assumption_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each queue's arrival gaps and service times are exponential, as
+    the M/M/c theory assumes."""
+    jobs = _jobs(spark, data_dir)
+    samples = (distributions.arrival_gaps(jobs).select("queue_id", F.lit("gap").alias("measure"), F.col("gap_us").alias("us"))
+               .unionByName(jobs.select("queue_id", F.lit("service").alias("measure"), F.col("service_us").alias("us"))))
+    return distributions.exponential_test(samples, ["queue_id", "measure"], "us").select(
+        "queue_id", "measure", "n", (F.col("mean") / 60_000_000).alias("mean_min"), "cv", "ks", "statistic", "exponential")
+
+
 def arrivals_from_gaps(gaps: DataFrame) -> DataFrame:
     """Arrival times rebuilt from ``queue_id, job_id, seq, gap_us`` rows."""
     return queues.arrivals_from_gaps(gaps, HORIZON_US).select(
@@ -187,3 +197,31 @@ SELECT queue_id, jobs, lam AS lambda_per_hour, mu AS mu_per_hour, rho, rho < 1 A
                               / (2 * (1 - rho) * (1 - rho)) / lam * 60 END AS wq_min
 FROM theory
 """
+
+
+# Reference SQL (DuckDB) for the test of exponential gaps and service times.
+EXPONENTIAL_TIMES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY job_id
+            ORDER BY recorded_at, queue_id, arrival_us, service_us) AS rn
+  FROM runway_log WHERE service_us IS NOT NULL),
+jobs AS (SELECT * FROM ranked WHERE rn = 1),
+samples AS (
+  SELECT queue_id, 'service' AS measure, service_us AS us FROM jobs
+  UNION ALL
+  SELECT queue_id, 'gap', arrival_us - lag(arrival_us, 1, 0) OVER (
+         PARTITION BY queue_id ORDER BY arrival_us, job_id) FROM jobs),
+placed AS (
+  SELECT *, count(*) OVER g AS n, avg(us) OVER g AS mean, stddev_samp(us) OVER g AS sd,
+         cume_dist() OVER (g ORDER BY us) AS upto,
+         (rank() OVER (g ORDER BY us) - 1) / count(*) OVER g AS below
+  FROM samples WINDOW g AS (PARTITION BY queue_id, measure)),
+tested AS (
+  SELECT queue_id, measure, n, mean, sd / nullif(mean, 0) AS cv,
+         max(CASE WHEN mean > 0 THEN greatest(upto - 1 + exp(-us / mean), 1 - exp(-us / mean) - below) END) AS ks
+  FROM placed GROUP BY queue_id, measure, n, mean, sd)
+SELECT queue_id, measure, n, mean / 60000000 AS mean_min, cv, ks,
+       (ks - 0.2 / n) * (sqrt(n) + 0.26 + 0.5 / sqrt(n)) AS statistic,
+       (ks - 0.2 / n) * (sqrt(n) + 0.26 + 0.5 / sqrt(n)) <= 1.094 AS exponential
+FROM tested
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quadrant.operators import distributions, queues, sequential
 from quadrant.plans import queues as plans
+from tests.compare import assert_same_rows
 
 MIN = 60_000_000
 
@@ -392,3 +393,9 @@ def test_busy_queue_needs_few_replays(spark, monkeypatch):
         free[k] = max(free[k], 10 * i) + 30 + i % 7
         assert got[i] == free[k]
     assert 12 + sum(c.count(",") for c in replays) <= 3 * 12 + len(replays)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exponential_times_equal_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    assert_same_rows(plans.mmc_assumption_test(spark, d), plans.EXPONENTIAL_TIMES_SQL, d)
