@@ -399,3 +399,27 @@ def test_busy_queue_needs_few_replays(spark, monkeypatch):
 def test_exponential_times_equal_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     assert_same_rows(plans.mmc_assumption_test(spark, d), plans.EXPONENTIAL_TIMES_SQL, d)
+
+
+def test_exponential_times_across_slices(spark, sf001):
+    """The same result when every queue is spread over many slices."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        jobs = queues.distinct_jobs(spark.read.parquet(os.path.join(sf001, "runway_log.parquet")))
+        ordered = sequential.order_by_range(jobs, ["queue_id", "arrival_us", "job_id"])
+        assert ordered.select("_slice").distinct().count() > 10
+        assert_same_rows(plans.mmc_assumption_test(spark, sf001), plans.EXPONENTIAL_TIMES_SQL, sf001)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_exponential_test_of_small_samples(spark):
+    rows = [("one", 5), ("none", 0), ("none", 0), ("two", 1), ("two", 3), ("two", None)]
+    got = {r.k: r for r in distributions.exponential_test(spark.createDataFrame(rows, "k string, v long"), ["k"], "v").collect()}
+    assert (got["one"].n, got["one"].cv) == (1, None) and got["one"].ks == pytest.approx(1 - math.exp(-1))
+    assert (got["none"].n, got["none"]["mean"], got["none"].ks, got["none"].exponential) == (2, 0, None, None)
+    assert got["two"].n == 2 and got["two"].cv == pytest.approx(math.sqrt(2) / 2)
+    assert got["two"].ks == pytest.approx(max(1 - math.exp(-0.5), math.exp(-0.5) - 0.5, 1 - math.exp(-1.5) - 0.5, math.exp(-1.5)))
