@@ -66,15 +66,15 @@ def _words(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def _telling(words: np.ndarray, toxic: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Words in a twentieth of the toxic documents or more, most of whose
-    documents are toxic, and more of them than chance would give any word."""
+    """Words most of whose documents are toxic, and more of them than chance
+    would give any word.  However few documents a language has, its words count."""
     pairs = np.unique(np.stack([words, doc.astype(np.uint64)]), axis=1)
     word, at, count = np.unique(pairs[0], return_inverse=True, return_counts=True)
     bad = np.bincount(at, toxic[pairs[1].astype(np.int64)], len(word))
     usual, share = np.clip(toxic.mean(), 1e-6, 1 - 1e-6), np.clip(bad / count, 1e-9, 1 - 1e-9)
     # Chernoff bound on so large a share by chance, for all words together.
     surprise = count * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
-    return word[(bad >= toxic.sum() / 20) & (share > max(0.5, usual)) & (surprise > np.log(20 * len(word)))]
+    return word[(share > max(0.5, usual)) & (surprise > np.log(20 * len(word)))]
 
 
 def fit_field(texts: pa.Array, toxic: np.ndarray, *, around: int = 8, rounds: int = 60, rate: float = 0.5, penalty: float = 1e-4) -> Field:

@@ -145,6 +145,20 @@ def test_language_and_toxicity_on_held_out_texts(spark, none):
     assert {r.score >= 0.5 for r in toxicity.tag_toxicity(table, table.limit(0)).collect()} == {False}
 
 
+def test_toxic_words_of_a_rare_language(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(1200):
+        rare, toxic = i % 120 in (4, 5, 6, 7), i % 4 == 0
+        words = ["".join(rng.choices(["sch", "ung", "ei"] if rare else ["ka", "lo", "mi"], k=3)) for _ in range(40)]
+        if toxic:
+            words[rng.randrange(40)] = "faul" if rare else "rotten"
+        rows.append((i, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = by_id(toxicity.tag_toxicity(table, table.where("doc_id < 960")))
+    assert {i: int(r.score >= 0.5) for i, r in got.items()} == {i: toxic for i, _, toxic in rows}
+
+
 def test_quality_counts_and_monotonic_trees(spark, docs):
     labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, quality int")
     got = by_id(quality.judge_quality(docs, labels))
