@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from quadrant.llm.trees import Trees, fit_trees
 
-VOID = set("area base br col embed hr img input link meta source track wbr".split())
+VOID = set("area base basefont bgsound br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-HIDDEN = set("script style template noscript head title svg iframe object canvas math".split())
+HIDDEN = set("script style template noscript noframes title svg iframe object canvas math".split())
 #: An opening tag ends an open paragraph, or an open element of its own kind.
 _ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 _ENDS_OWN = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",), "option": ("select",)}
@@ -76,6 +76,8 @@ class _Tree(HTMLParser):
             self.at.parts.append(Element(tag, [], self.at))
         elif tag == "html":
             self.root.attrs = attrs
+        elif tag == "head":  # all it may hold is hidden or void, and its end tag may be missing
+            pass
         else:
             if tag in _ENDS_P:
                 self._close("p", ())

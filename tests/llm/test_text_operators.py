@@ -209,3 +209,10 @@ def test_main_text_of_a_page(spark):
     got = maintext.extract_text(spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string"))
     assert {r.page_id: r.text for r in got.collect()} == {
         1: "Head & line\n\nFirst bold text of some length that reads like prose.\n\nSecond paragraph, also with a few words in it.", 2: "", 3: ""}
+
+
+@pytest.mark.parametrize("head", ["<head><meta charset=utf-8><title>no</title><style>p {}</style><body>", "<head><link rel=icon href=x><title>no</title>",
+                                  "<head><title>no</title><noframes>no</noframes></head><body>"])
+def test_pages_may_leave_out_the_end_of_their_head(head):
+    tree = maintext.parse(f"<html>{head}<article><p>First.<p>Second.</article>")
+    assert maintext.blocks(tree, set(tree)) == ["First.", "Second."]
