@@ -62,6 +62,14 @@ class _Tree(HTMLParser):
         self.hidden: list[str] = []
         self.links = 0
 
+    def parse_html_declaration(self, i: int) -> int:
+        """As in browsers, ``<![`` begins a comment that the next ``>`` ends;
+        only drawings and formulas hold character data."""
+        drawn = self.hidden[:1] in (["svg"], ["math"]) and self.rawdata.startswith("<![CDATA[", i)
+        if self.rawdata.startswith("<![", i) and not drawn:
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.hidden:
             if tag == self.hidden[0] and tag not in VOID:
@@ -129,11 +137,8 @@ class _Tree(HTMLParser):
 def parse(html: str) -> list[Element]:
     """The page's block elements, parents before children."""
     tree = _Tree()
-    try:
-        tree.feed(html)
-        tree.close()
-    except AssertionError:  # malformed declarations; what came before them counts
-        pass
+    tree.feed(html)
+    tree.close()
     for e in reversed(tree.elements):
         e.text += e.own
         if e.parent is not None:

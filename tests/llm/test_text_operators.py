@@ -216,3 +216,9 @@ def test_main_text_of_a_page(spark):
 def test_pages_may_leave_out_the_end_of_their_head(head):
     tree = maintext.parse(f"<html>{head}<article><p>First.<p>Second.</article>")
     assert maintext.blocks(tree, set(tree)) == ["First.", "Second."]
+
+
+@pytest.mark.parametrize("mark", ["<![x]>", "<![]>", "<![ if !IE]>", "<![if !IE>", "<![endif]>", "<svg><![CDATA[</svg>no]]></svg>"])
+def test_text_after_a_marked_section_stays(mark):
+    tree = maintext.parse(f"<p>First.</p>{mark}<p>Second.</p>")
+    assert maintext.blocks(tree, set(tree)) == ["First.", "Second."]
