@@ -202,6 +202,16 @@ def test_url_rules_and_distrust(spark):
         4: ("site.info", "/z", None, "allow"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow")}
 
 
+@pytest.mark.parametrize("few", [linkgraph.FEW, 0])
+def test_distrust_reaches_the_end_of_a_long_chain(spark, monkeypatch, few):
+    monkeypatch.setattr(linkgraph, "FEW", few)
+    pages = [(i, f"http://h{i}.org/", f'<a href="http://h{i + 1}.org/">') for i in range(15)] + [(15, "http://h15.org/", "")]
+    rows = linkgraph.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "h15.org/")]).collect()
+    assert {r.verdict for r in rows} == {"block"}
+    for r in rows:
+        assert r.distrust == pytest.approx(0.15 * 0.85 ** (15 - r.page_id), abs=1e-6)
+
+
 def test_main_text_of_a_page(spark):
     page = ("<html><head><title>no</title></head><body><nav><a href=/>Home</a></nav><div class=cookie-notice>We use cookies</div><article><h1>Head &amp; line</h1>"
             "<script>var t='</p>'</script><p>First <b>bold</b>\n text of some length that reads like prose.<p>Second paragraph, also with a few words in it.</article>"
