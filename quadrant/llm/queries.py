@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrant.llm.alignment import align_tokens, read_pieces, score_links
+from quadrant.llm.bytepairs import decode_tokens, encode_texts, read_vocabulary
 from quadrant.llm.contamination import find_contamination
 from quadrant.llm.language import predict_language
 from quadrant.llm.licenses import scan_licenses
@@ -18,6 +20,7 @@ from quadrant.llm.maintext import extract_text
 from quadrant.llm.packing import pack_documents
 from quadrant.llm.quality import judge_quality
 from quadrant.llm.repeats import remove_repeats
+from quadrant.llm.runs import collapse_runs
 from quadrant.llm.samples import fold
 from quadrant.llm.similar import similar_groups
 from quadrant.llm.toxicity import tag_toxicity
@@ -85,3 +88,34 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_table(spark, data_dir, "pages")
     return extract_text(pages, keep=["url"]).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The byte-level tokens of each document, and what they decode to."""
+    vocabulary = read_vocabulary()
+    coded = decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how well
+    the matches agree with the whole corpus."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), read_vocabulary(), read_pieces())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return (score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+
+
+def loop_summary(docs: DataFrame) -> DataFrame:
+    """The longest stretch of each document that repeats itself, and digests of
+    all such stretches and of the text without the repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n")
+    return (collapse_runs(docs).withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+                    (-F.col("longest.period")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+                    F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
