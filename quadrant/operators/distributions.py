@@ -11,11 +11,10 @@ adaptive execution when small.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.operators import sequential
@@ -102,22 +101,11 @@ def kernel_density(df: DataFrame, value: str, group: str, points: int = 200,
                     .alias("scaled")))
 
 
-def _before(ordered: DataFrame, keys: list[str], last: Column, over_slices: Callable[[WindowSpec], Column]) -> DataFrame:
-    """``ordered`` with ``_before``: what the earlier slices of a row's group
-    pass on, from one row per group and slice."""
-    ends = ordered.groupBy(*keys, sequential.SLICE).agg(last.alias("_end"))
-    ends = ends.withColumn("_before", over_slices(Window.partitionBy(*keys).orderBy(sequential.SLICE)))
-    names = [*keys, sequential.SLICE]
-    ends = ends.select(*[F.col(k).alias(f"_{i}") for i, k in enumerate(names)], "_before")
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{i}")) for i, k in enumerate(names)])
-    return ordered.join(ends, same).drop(*[f"_{i}" for i in range(len(names))])
-
-
 def arrival_gaps(jobs: DataFrame) -> DataFrame:
     """``queue_id`` and ``gap_us``, the time since the queue's previous arrival
     (since 0 for its first job).  Queues are split into range slices."""
     ordered = sequential.order_by_range(jobs.select("queue_id", "arrival_us", "job_id"), ["queue_id", "arrival_us", "job_id"])
-    slices = _before(ordered, ["queue_id"], F.max("arrival_us"), lambda w: F.lag("_end").over(w))
+    slices = sequential.before_slice(ordered, ["queue_id"], F.max("arrival_us"), lambda w: F.lag("_end").over(w))
     own = F.lag("arrival_us").over(Window.partitionBy("queue_id", sequential.SLICE).orderBy("arrival_us", "job_id"))
     return slices.select("queue_id", (F.col("arrival_us") - F.coalesce(own, "_before", F.lit(0))).alias("gap_us"))
 
@@ -135,7 +123,7 @@ def exponential_test(samples: DataFrame, keys: list[str], value: str, limit: flo
     known = samples.where(F.col(value).isNotNull())
     stats = known.groupBy(*keys).agg(F.count("*").alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("_sd"))
     jumps = sequential.order_by_range(known.groupBy(*keys, value).agg(F.count("*").alias("_c")), [*keys, value])
-    slices = _before(jumps, keys, F.sum("_c"), lambda w: F.sum("_end").over(w) - F.col("_end"))
+    slices = sequential.before_slice(jumps, keys, F.sum("_c"), lambda w: F.sum("_end").over(w) - F.col("_end"))
     own = F.sum("_c").over(Window.partitionBy(*keys, sequential.SLICE).orderBy(value))
     names = [F.col(k).alias(f"_{i}") for i, k in enumerate(keys)]
     steps = slices.select(*names, F.col(value).alias("_x"), "_c", (own + F.col("_before")).alias("_upto"))

@@ -30,11 +30,13 @@ of the data size), chained on the driver.
 from __future__ import annotations
 
 from collections import Counter
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +70,21 @@ def order_by_range(df: DataFrame, keys: list[str],
     return out.checkpoint(eager=True)
 
 
+def before_slice(ordered: DataFrame, keys: list[str], last: Column, over_slices: Callable[[WindowSpec], Column]) -> DataFrame:
+    """``ordered`` with ``_before``: what the other slices of a row's group
+    pass on, from one row per group and slice.
+
+    ``last`` sums up a group's rows in one slice as ``_end``; ``over_slices``
+    takes the window of the group's slices in order and combines their ``_end``.
+    """
+    ends = ordered.groupBy(*keys, SLICE).agg(last.alias("_end"))
+    ends = ends.withColumn("_before", over_slices(Window.partitionBy(*keys).orderBy(SLICE)))
+    names = [*keys, SLICE]
+    ends = ends.select(*[F.col(k).alias(f"_{i}") for i, k in enumerate(names)], "_before")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{i}")) for i, k in enumerate(names)])
+    return ordered.join(ends, same).drop(*[f"_{i}" for i in range(len(names))])
+
+
 # ---------------------------------------------------------------- queue replay
 
 SUMMARY_SCHEMA = T.StructType([

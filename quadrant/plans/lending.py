@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrant.operators import lending
+from quadrant.operators import lending, settlement
 from quadrant.runtime import read_table
 from quadrant.sources.tables import read_lending
 
@@ -55,6 +55,10 @@ def fine_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending.fine_payment_balance(read_table(spark, data_dir, "fine"), read_table(spark, data_dir, "fine_payment"))
 
 
+def match_old_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return settlement.match_old_payments(read_table(spark, data_dir, "fine"), read_table(spark, data_dir, "fine_payment"))
+
+
 def book_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_lending(spark, data_dir, ["book", "loan", "reservation", "reservation_status"])
     return lending.book_supply(t["book"], t["loan"], t["reservation"], t["reservation_status"])
@@ -93,6 +97,22 @@ SELECT c.member_id, c.charged, coalesce(l.paid, 0) AS paid, c.charged - coalesce
 FROM charged c LEFT JOIN linked l ON c.member_id IS NOT DISTINCT FROM l.member_id
 """
 
+OLD_PAYMENTS_APPLIED_SQL = """
+WITH p AS (SELECT DISTINCT ON (id) * FROM fine_payment),
+linked AS (SELECT fine_id, sum(payment_amount) AS paid FROM p WHERE fine_id IS NOT NULL GROUP BY 1),
+dues AS (
+  SELECT f.id, f.member_id, f.fine_date, coalesce(f.fine_amount, 0) - coalesce(l.paid, 0) AS amount
+  FROM (SELECT DISTINCT ON (id) * FROM fine) f LEFT JOIN linked l ON l.fine_id = f.id),
+d AS (
+  SELECT *, sum(amount) OVER (PARTITION BY member_id ORDER BY fine_date, id) AS upto FROM dues WHERE amount > 0),
+o AS (
+  SELECT id, member_id, payment_amount AS amount,
+         sum(payment_amount) OVER (PARTITION BY member_id ORDER BY payment_date, id) AS upto
+  FROM p WHERE fine_id IS NULL AND payment_amount > 0)
+SELECT o.id, d.id, o.member_id, least(o.upto, d.upto) - greatest(o.upto - o.amount, d.upto - d.amount) AS amount
+FROM o JOIN d ON o.member_id = d.member_id AND o.upto - o.amount < d.upto AND d.upto - d.amount < o.upto
+"""
+
 COPIES_NEEDED_SQL = """
 WITH l AS (SELECT DISTINCT ON (id) * FROM loan),
 r AS (SELECT DISTINCT ON (id) * FROM reservation),

@@ -10,6 +10,7 @@ CASES = [
     (plans.fines_by_member, plans.FINE_TOTAL_PER_MEMBER_SQL),
     (plans.fine_totals_compared, plans.CHARGED_VERSUS_LOAN_FINES_SQL),
     (plans.fine_payment_balance, plans.MEMBER_BALANCE_SQL),
+    (plans.match_old_payments, plans.OLD_PAYMENTS_APPLIED_SQL),
     (plans.book_supply, plans.COPIES_NEEDED_SQL),
 ]
 
