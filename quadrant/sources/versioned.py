@@ -118,13 +118,6 @@ def read_appended(spark: SparkSession, table_dir: str, name: str, base: DataFram
     return base.unionByName(spark.read.schema(base.schema).parquet(*paths))
 
 
-def read_last_appended(spark: SparkSession, table_dir: str, name: str, base: DataFrame) -> DataFrame:
-    """The ``name`` frame of the newest committed batch (by key) under
-    ``table_dir``; ``base`` if there is none."""
-    done = _records(spark, f"{table_dir.rstrip('/')}/_batches")
-    return spark.read.schema(base.schema).parquet(done[max(done)][name]) if done else base
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

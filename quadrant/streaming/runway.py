@@ -3,8 +3,9 @@
 Records arrive in ``recorded_at`` order, most a minute after the operation
 and some days late; a resend repeats a job id up to 48 hours after its first
 record.  Three continuous jobs, each a Structured Streaming query with a
-checkpoint and an append-only Parquet sink, so a stop and restart neither
-loses nor repeats output:
+checkpoint and tables bucketed by day, so a stop and restart neither loses nor
+repeats output, and a micro-batch reads only the days it needs, however many
+batches came before:
 
 * :func:`ingest_log` keeps the first record of every job id: each micro-batch
   drops the ids the job table already holds from the last 48 hours of
@@ -27,14 +28,15 @@ from __future__ import annotations
 
 import calendar
 import time
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadrant.operators import queues
-from quadrant.sources.versioned import append_once, committed_batch, read_appended, read_last_appended
+from quadrant.sources.buckets import BucketedTable
 
 LOG_SCHEMA = T.StructType([
     T.StructField("job_id", T.LongType()), T.StructField("queue_id", T.LongType()),
@@ -42,6 +44,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("service_us", T.LongType()), T.StructField("recorded_at", T.TimestampType()),
 ])
 HOUR_MS = 3_600_000
+DAY_US = 24 * HOUR_MS * 1000
 RESEND_WINDOW_MS = 48 * HOUR_MS
 KEEP_HOUR_OPEN_MS = 5 * 24 * HOUR_MS
 # Records are logged at most this long after their job's arrival (72 hours
@@ -58,6 +61,16 @@ def read_log_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return r.parquet(path)
 
 
+def _by_day(spark: SparkSession, folder: str, schema: T.StructType, micros: str = "unix_micros(recorded_at)") -> BucketedTable:
+    """A table whose buckets are the days of ``micros``."""
+    return BucketedTable(spark, folder, schema, F.expr(f"{micros} DIV {DAY_US}"))
+
+
+def _recorded_since(table: BucketedTable, batch_id: int, micros: int) -> DataFrame:
+    """What earlier batches stored, as far as it was recorded from ``micros`` on."""
+    return table.read(batch_id - 1, since=micros // DAY_US).where(F.unix_micros("recorded_at") >= micros)
+
+
 # ------------------------------------------------------------------ ingest
 
 def _earliest_per_job(records: DataFrame) -> DataFrame:
@@ -72,26 +85,22 @@ def _earliest_per_job(records: DataFrame) -> DataFrame:
 
 
 def _land_batch(batch: DataFrame, batch_id: int, sink: str, remember_ms: int) -> None:
-    """Append the batch's new jobs to ``sink`` exactly once.
-
-    A job is new unless a committed batch already holds its id with a
-    record at most ``remember_ms`` before this batch's earliest record: a
-    resend follows its first record by at most that much, so only that
-    stretch of the job table is read (Parquet statistics on ``recorded_at``
-    skip the rest).  The batch is written under a key made from its batch
-    id; a rerun of the same batch after a stop finds the commit record and
-    writes nothing.
+    """Add the batch's new jobs to the table at ``sink`` exactly once.
+
+    A job is new unless an earlier batch stored its id with a record at most
+    ``remember_ms`` before this batch's earliest record: a resend follows its
+    first record by at most that much.
     """
-    spark = batch.sparkSession
+    jobs = _by_day(batch.sparkSession, sink, LOG_SCHEMA)
     first = _earliest_per_job(batch)
-    lo = first.agg(F.min("recorded_at")).first()[0]
-    if lo is None:
-        return
-    since = F.lit(lo) - F.expr(f"INTERVAL {remember_ms // 1000} SECONDS")
-    seen = (read_appended(spark, sink, "jobs", spark.createDataFrame([], LOG_SCHEMA))
-            .where(F.col("recorded_at") >= since).select("job_id"))
-    new = first.join(seen, "job_id", "left_anti")
-    append_once({"jobs": new}, sink, f"{batch_id:012d}")
+    oldest = first.agg(F.min(F.unix_micros("recorded_at"))).first()[0]
+    if oldest is not None:
+        first = first.join(_recorded_since(jobs, batch_id, oldest - 1000 * remember_ms).select("job_id"), "job_id", "left_anti")
+    first = first.persist()
+    try:
+        jobs.extend(first, batch_id)
+    finally:
+        first.unpersist()
 
 
 def ingest_log(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -104,14 +113,14 @@ def ingest_log(spark: SparkSession, source: str, sink: str, checkpoint: str,
     aggregation, no per-key Python) and drops ids the job table already
     holds from the last ``remember_ms`` of ``recorded_at``; progress is kept
     in ``checkpoint`` and every batch's rows are committed once under
-    ``sink``, so stops and restarts neither lose nor repeat a job.
+    ``sink``; the two belong together.  So stops and restarts neither lose nor repeat a job.
     """
     q = (read_log_stream(spark, source, files_per_batch).writeStream
          .foreachBatch(partial(_land_batch, sink=sink, remember_ms=remember_ms))
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_appended(spark, sink, "jobs", spark.createDataFrame([], LOG_SCHEMA))
+    return _by_day(spark, sink, LOG_SCHEMA).read()
 
 
 # ------------------------------------------------------------ hourly counts
@@ -128,11 +137,15 @@ HOUR_JOB_SCHEMA = T.StructType([T.StructField("queue_id", T.LongType()),
 _HOUR_KEY = ["queue_id", "hour", "job_id"]
 
 
+def _increments(spark: SparkSession, sink: str) -> BucketedTable:
+    return BucketedTable(spark, f"{sink}/increments", HOURLY_SCHEMA, F.expr("hour DIV 24"))
+
+
 def _land_hours(batch: DataFrame, batch_id: int, sink: str, keep_open_ms: int) -> None:
     """Append the batch's newly seen (queue, hour, job) rows and the number
     each hour gains, exactly once.
 
-    A job counts for an hour unless a committed batch already holds it for
+    A job counts for an hour unless an earlier batch stored it for
     that hour with a record at most ``keep_open_ms`` before this batch's
     earliest record, so each hour's job ids are remembered for that long
     after its latest record and a record for an older hour still counts.
@@ -143,21 +156,15 @@ def _land_hours(batch: DataFrame, batch_id: int, sink: str, keep_open_ms: int) -
     keyed = batch.where(F.col("job_id").isNotNull()).withColumn(
         "hour", F.floor(F.col("arrival_us") / 3_600_000_000).cast("bigint"))
     first = keyed.groupBy(*_HOUR_KEY).agg(F.min("recorded_at").alias("recorded_at"))
-    lo = first.agg(F.min("recorded_at")).first()[0]
-    if lo is None:
-        return
-    since = F.lit(lo) - F.expr(f"INTERVAL {keep_open_ms // 1000} SECONDS")
-    seen = (read_appended(spark, sink, "jobs", spark.createDataFrame([], HOUR_JOB_SCHEMA))
-            .where(F.col("recorded_at") >= since)
-            .select(*[F.col(k).alias(f"_s_{k}") for k in _HOUR_KEY]))
-    match = None
-    for k in _HOUR_KEY:
-        cond = first[k].eqNullSafe(seen[f"_s_{k}"])
-        match = cond if match is None else match & cond
-    new = first.join(seen, match, "left_anti").persist()
+    oldest = first.agg(F.min(F.unix_micros("recorded_at"))).first()[0]
+    jobs = _by_day(spark, f"{sink}/jobs", HOUR_JOB_SCHEMA)
+    if oldest is not None:
+        seen = _recorded_since(jobs, batch_id, oldest - 1000 * keep_open_ms).select(*[F.col(k).alias(f"_s_{k}") for k in _HOUR_KEY])
+        first = first.join(seen, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in _HOUR_KEY]), "left_anti")
+    new = first.persist()
     try:
-        increments = new.groupBy("queue_id", "hour").agg(F.count(F.lit(1)).alias("new_jobs"))
-        append_once({"jobs": new, "increments": increments}, sink, f"{batch_id:012d}")
+        jobs.extend(new, batch_id)
+        _increments(spark, sink).extend(new.groupBy("queue_id", "hour").agg(F.count(F.lit(1)).alias("new_jobs")), batch_id)
     finally:
         new.unpersist()
 
@@ -179,8 +186,7 @@ def hourly_arrivals(spark: SparkSession, source: str, sink: str, checkpoint: str
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    inc = read_appended(spark, sink, "increments", spark.createDataFrame([], HOURLY_SCHEMA))
-    return inc.groupBy("queue_id", "hour").agg(F.sum("new_jobs").alias("arrivals"))
+    return _increments(spark, sink).read().groupBy("queue_id", "hour").agg(F.sum("new_jobs").alias("arrivals"))
 
 
 # --------------------------------------------------------- streaming replay
@@ -196,9 +202,20 @@ FRONTIER_SCHEMA = T.StructType([T.StructField("frontier_us", T.LongType())])
 PLACED_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("placed", T.BooleanType()), T.StructField("late", T.BooleanType())])
 
 
+def _assignment_tables(spark: SparkSession, sink: str) -> dict[str, BucketedTable]:
+    """``jobs`` by the day of their record and, as far as they have a place,
+    ``placed`` by the day of arrival; the ``assigned`` ones; and where the replay
+    stands: ``free`` times of the servers and the ``frontier``."""
+    return {"jobs": _by_day(spark, f"{sink}/jobs", PLACED_SCHEMA),
+            "placed": _by_day(spark, f"{sink}/placed", PLACED_SCHEMA, "arrival_us"),
+            "free": BucketedTable(spark, f"{sink}/free", FREE_SCHEMA, F.expr("queue_id DIV 100000")),
+            "frontier": BucketedTable(spark, f"{sink}/frontier", FRONTIER_SCHEMA, F.lit(0)),
+            "assigned": _by_day(spark, f"{sink}/assigned", ASSIGN_SCHEMA, "start_us")}
+
+
 def _land_assignments(batch: DataFrame, batch_id: int, sink: str, servers: int, origin_us: int, max_delay_ms: int,
                       remember_ms: int) -> None:
-    """Append the batch's new jobs, and the assignments that became final, exactly once.
+    """Add the batch's new jobs, and the assignments that became final, exactly once.
 
     No record still to come arrived before the frontier, the newest record's
     time less the longest delay, so jobs that arrived between the last
@@ -206,38 +223,42 @@ def _land_assignments(batch: DataFrame, batch_id: int, sink: str, servers: int,
     the replay as jobs ahead of all others, one per server, that keep it busy
     until then; so a busy queue is split across tasks like any replay.  A new
     job from before the last frontier has lost its place and is only kept.
+
+    Everything is worked out from the tables as the previous batch left them, so
+    a batch that was stopped between two tables is completed by its rerun.
     """
-    spark, key = batch.sparkSession, f"{batch_id:012d}"
-    if committed_batch(spark, sink, key) is not None:
-        return
-    table = lambda schema: spark.createDataFrame([], schema)
-    oldest, newest = batch.agg(F.min("recorded_at"), F.max(F.unix_micros("recorded_at"))).first()
-    if oldest is None:
+    spark = batch.sparkSession
+    tables = _assignment_tables(spark, sink)
+    if tables["assigned"].parts(batch_id) is not None:
         return
-    settled = read_last_appended(spark, sink, "frontier", table(FRONTIER_SCHEMA)).first()
+    oldest, newest = batch.agg(F.min(F.unix_micros("recorded_at")), F.max(F.unix_micros("recorded_at"))).first()
+    settled = tables["frontier"].read(batch_id - 1).first()
     settled = settled[0] if settled else 0
-    frontier = max(settled, newest - origin_us - 1000 * max_delay_ms)
+    frontier = settled if newest is None else max(settled, newest - origin_us - 1000 * max_delay_ms)
 
-    jobs = read_appended(spark, sink, "jobs", table(PLACED_SCHEMA))
-    since = F.lit(oldest) - F.expr(f"INTERVAL {remember_ms // 1000} SECONDS")
+    new = _earliest_per_job(batch.where("service_us IS NOT NULL"))
+    if oldest is not None:
+        new = new.join(_recorded_since(tables["jobs"], batch_id, oldest - 1000 * remember_ms).select("job_id"), "job_id", "left_anti")
     delay = F.unix_micros("recorded_at") - origin_us - F.col("arrival_us")
-    new = (_earliest_per_job(batch.where("service_us IS NOT NULL"))
-           .join(jobs.where(F.col("recorded_at") >= since).select("job_id"), "job_id", "left_anti")
-           .withColumns({"placed": F.coalesce(F.col("arrival_us") >= settled, F.lit(False)),
-                         "late": F.coalesce(delay > 1000 * max_delay_ms, F.lit(False))}).persist())
-    free = read_last_appended(spark, sink, "free", table(FREE_SCHEMA))
-    assigned = table(ASSIGN_SCHEMA)
+    new = new.withColumns({"placed": F.coalesce(F.col("arrival_us") >= settled, F.lit(False)),
+                           "late": F.coalesce(delay > 1000 * max_delay_ms, F.lit(False))}).persist()
     replayed = None
-    if frontier > settled:
-        due = jobs.unionByName(new).where(F.col("placed") & (F.col("arrival_us") >= settled) & (F.col("arrival_us") < frontier))
-        busy = free.select("queue_id", (F.col("server") - servers - 1).cast("long").alias("job_id"),
-                           F.lit(-1).cast("long").alias("arrival_us"), F.col("free_us").alias("service_us"))
-        replayed = queues.assign_servers(due.select(*busy.columns).union(busy), servers).persist()
-        free = replayed.groupBy("queue_id", "server").agg(F.max("completion_us").alias("free_us"))
-        assigned = replayed.where("arrival_us >= 0").select(*ASSIGN_SCHEMA.fieldNames())
     try:
-        append_once({"jobs": new, "assigned": assigned, "free": free,
-                     "frontier": spark.createDataFrame([(frontier,)], FRONTIER_SCHEMA)}, sink, key)
+        tables["jobs"].extend(new, batch_id)
+        tables["placed"].extend(new.where("placed"), batch_id)
+        free, assigned = (spark.createDataFrame([], schema) for schema in (FREE_SCHEMA, ASSIGN_SCHEMA))
+        if frontier > settled:
+            due = (tables["placed"].read(batch_id, since=settled // DAY_US)
+                   .where((F.col("arrival_us") >= settled) & (F.col("arrival_us") < frontier)))
+            busy = tables["free"].read(batch_id - 1).select(
+                "queue_id", (F.col("server") - servers - 1).cast("long").alias("job_id"),
+                F.lit(-1).cast("long").alias("arrival_us"), F.col("free_us").alias("service_us"))
+            replayed = queues.assign_servers(due.select(*busy.columns).union(busy), servers).persist()
+            free = replayed.groupBy("queue_id", "server").agg(F.max("completion_us").alias("free_us")).repartition(tables["free"].bucket)
+            assigned = replayed.where("arrival_us >= 0").select(*ASSIGN_SCHEMA.fieldNames())
+        tables["free"].replace(free, batch_id)
+        tables["frontier"].replace(spark.createDataFrame([(frontier,)], FRONTIER_SCHEMA), batch_id)
+        tables["assigned"].extend(assigned, batch_id)
     finally:
         new.unpersist()
         if replayed is not None:
@@ -262,12 +283,11 @@ def assign_servers(spark: SparkSession, source: str, sink: str, checkpoint: str,
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_appended(spark, sink, "assigned", spark.createDataFrame([], ASSIGN_SCHEMA))
+    return _assignment_tables(spark, sink)["assigned"].read()
 
 
 def late_records(spark: SparkSession, sink: str) -> DataFrame:
     """Records of :func:`assign_servers` that came later than its bound allows.
     ``placed`` tells whether their job still found its place; the others, and
     jobs without an arrival time, are missing from the assignments."""
-    jobs = read_appended(spark, sink, "jobs", spark.createDataFrame([], PLACED_SCHEMA))
-    return jobs.where(F.col("late") | ~F.col("placed")).drop("late")
+    return _assignment_tables(spark, sink)["jobs"].read().where(F.col("late") | ~F.col("placed")).drop("late")
