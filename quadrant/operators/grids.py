@@ -210,6 +210,26 @@ def regional_days(slices: DataFrame, lon=(68.0, 98.0), lat=(8.0, 38.0), wet_mm:
     return days.withColumn("year_to_date_mm", F.sum("mean_mm").over(so_far))
 
 
+def file_counts(slices: DataFrame) -> DataFrame:
+    """Per file of an archive read with its errors: ``steps``, ``first_date`` and
+    ``last_date``; over all cells ``valid``, ``missing`` and ``negative`` readings;
+    ``total_mm`` of the valid ones; and ``error``, why it could not be read to the
+    end.
+
+    NaN readings are missing.  The cells are counted within the slices' arrays.
+    """
+    missing, negative = (F.size(F.filter("rainfall", test)) for test in (F.isnan, lambda v: ~F.isnan(v) & (v < 0)))
+    total = F.aggregate("rainfall", F.lit(0.0), lambda so_far, v: so_far + F.when(~F.isnan(v) & (v >= 0), v).otherwise(0.0))
+    number = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    day = offset_to_date("time_days")
+    return (slices.select("source_file", "step", day.alias("day"), "error", F.size("rainfall").alias("cells"),
+                          missing.alias("missing"), negative.alias("negative"), total.alias("total"))
+            .groupBy("source_file")
+            .agg(F.count("step").alias("steps"), F.min("day").alias("first_date"), F.max("day").alias("last_date"),
+                 number(F.col("cells") - F.col("missing") - F.col("negative")).alias("valid"), number("missing").alias("missing"),
+                 number("negative").alias("negative"), F.sum("total").alias("total_mm"), F.min("error").alias("error")))
+
+
 def sort_by_date(frames: DataFrame) -> DataFrame:
     """Rows in ascending date order (cells in coordinate order within a
     day), a range-partitioned global sort."""

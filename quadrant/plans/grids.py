@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.operators import grids
-from quadrant.runtime import read_table, scratch_path
-from quadrant.sources import versioned
+from quadrant.runtime import bounded_broadcast, read_table, scratch_path
+from quadrant.sources import netcdf, versioned
 
 FIRST_STEP, LAST_STEP = 1, 365
 LON_BOX, LAT_BOX = (68.0, 98.0), (8.0, 38.0)
@@ -102,6 +102,36 @@ def rainfall_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.sort_by_date(spark.read.parquet(path).select(*cols))
 
 
+def ingest_archive(spark: SparkSession, folder: str, out_dir: str, **names: str) -> dict[str, DataFrame]:
+    """Load the gridded files under ``folder`` into tables below ``out_dir``, which
+    become visible together, and return these:
+
+    * ``readings``: ``longitude, latitude, date, rainfall`` and ``source_file`` of
+      every valid reading, by year;
+    * ``attributes``: every attribute of every variable, per file;
+    * ``files``: dates, counts and total of every file that was read;
+    * ``unreadable``: every other file, with the reason.
+
+    Cells that hold the variable's fill value or its ``missing_value``, as stored,
+    are missing.  A file that breaks off midway is unreadable as a whole.
+    ``names`` are those of the files' variables, as for :func:`netcdf.read_grid`.
+    """
+    slices = netcdf.read_grid(spark, folder, masked=True, errors=True, **names)
+    run = versioned.Run(spark, out_dir)
+    counts = spark.read.parquet(run.write("counts", grids.file_counts(slices)))
+    broken = counts.where("error IS NOT NULL").select("source_file", "error")
+    run.write("unreadable", broken)
+    run.write("files", counts.where("error IS NULL").drop("error"))
+    run.write("attributes", netcdf.grid_attributes(spark, folder, errors=True))
+    whole = slices.where("step IS NOT NULL").join(bounded_broadcast(broken), "source_file", "left_anti")
+    cells = grids.cells(grids.with_dates(whole), ["source_file", "date"])
+    readings = cells.where(grids.is_valid(F.col("value"), F.lit(None))).select(
+        "longitude", "latitude", "date", F.col("value").alias("rainfall"), "source_file", F.year("date").alias("year"))
+    run.write("readings", readings, ["year"])
+    run.commit()
+    return {name: spark.read.parquet(path) for name, path in run.paths.items() if name != "counts"}
+
+
 # Reference SQL (DuckDB) for the grid jobs.
 
 _DISTINCT_SLICES = "SELECT DISTINCT ON (source_file, step) * FROM rain_slices"

@@ -1,14 +1,18 @@
 """Gridded files in the NetCDF classic layout as Spark tables.
 
-Two Python data sources, one task per file:
+Three Python data sources:
 
 * ``quadrant_grid`` reads every time step of one 3-D variable (time,
   latitude, longitude) into one row per file and step, with both axes, the
   step's values (longitude varying fastest), the time value and the
-  variable's ``_FillValue`` (NULL when absent).  Values are not masked.
+  variable's ``_FillValue`` (NULL when absent).  Readings equal to the variable's
+  ``missing_value`` are NaN; fill values are left as they are, unless asked for.
 * ``quadrant_grid_catalog`` lists every variable of every file with its
   dimensions (outermost first), shape and fill value, reading only the
   header.
+* ``quadrant_grid_attributes`` lists every attribute of every variable.
+
+A file that cannot be read fails the job, or is reported as a row with the reason.
 
 The classic (CDF-1) and 64-bit-offset (CDF-2) layouts are read with NumPy,
 including record (unlimited) dimensions and ``scale_factor``/``add_offset``
@@ -23,6 +27,7 @@ import os
 import struct
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -34,6 +39,9 @@ SLICE_SCHEMA = ("source_file string, step int, time_days double, longitude array
                 "latitude array<double>, rainfall array<double>, fill_value double")
 CATALOG_SCHEMA = ("source_file string, variable string, dimensions array<string>, "
                   "shape array<bigint>, fill_value double")
+ATTRIBUTE_SCHEMA = ("source_file string, variable string, attribute string, type string, "
+                    "text string, numbers array<double>")
+TYPE_NAMES = {1: "byte", 2: "char", 3: "short", 4: "int", 5: "float", 6: "double"}
 
 
 class _Stream:
@@ -111,8 +119,10 @@ def read_header(f) -> dict:
         variables[name] = {"dimids": dimids, "atts": atts, "type": nc_type,
                            "vsize": vsize, "begin": begin}
     record_dim = next((i for i, (_, size) in enumerate(dims) if size == 0), None)
-    recsize = sum(v["vsize"] for v in variables.values()
-                  if v["dimids"] and v["dimids"][0] == record_dim)
+    records = [v for v in variables.values() if v["dimids"] and v["dimids"][0] == record_dim]
+    recsize = sum(v["vsize"] for v in records)
+    if len(records) == 1:  # a record variable on its own is not padded
+        recsize = int(np.prod([dims[i][1] for i in records[0]["dimids"][1:]])) * np.dtype(NC_TYPES[records[0]["type"]]).itemsize
     return {"version": version, "numrecs": numrecs, "dims": dims, "atts": gatts,
             "vars": variables, "record_dim": record_dim, "recsize": recsize}
 
@@ -130,23 +140,27 @@ def _unpack(values: np.ndarray, atts: dict) -> np.ndarray:
     return out
 
 
-def read_slab(f, h: dict, name: str, index: int | None = None) -> np.ndarray:
-    """A whole variable, or its ``index``-th outermost slab, as float64."""
+def _stored(f, h: dict, name: str, index: int | None = None) -> np.ndarray:
+    """A whole variable, or its ``index``-th outermost slab, as the file has it."""
     var = h["vars"][name]
     dt = np.dtype(NC_TYPES[var["type"]])
     shape = _shape(h, var)
-    inner = int(np.prod(shape[1:])) if len(shape) > 1 else 1
+    inner = int(np.prod(shape[1:]))
     is_record = var["dimids"] and var["dimids"][0] == h["record_dim"]
-    if index is None:
-        if is_record:
-            parts = [read_slab(f, h, name, i) for i in range(h["numrecs"])]
-            return np.concatenate(parts) if parts else np.zeros(0)
-        f.seek(var["begin"])
-        count = int(np.prod(shape)) if shape else 1
-        return _unpack(np.frombuffer(f.read(count * dt.itemsize), dtype=dt), var["atts"])
-    start = var["begin"] + index * (h["recsize"] if is_record else inner * dt.itemsize)
-    f.seek(start)
-    return _unpack(np.frombuffer(f.read(inner * dt.itemsize), dtype=dt), var["atts"])
+    if index is None and is_record:
+        parts = [_stored(f, h, name, i) for i in range(h["numrecs"])]
+        return np.concatenate(parts) if parts else np.zeros(0, dt)
+    size = (int(np.prod(shape)) if index is None else inner) * dt.itemsize
+    f.seek(var["begin"] + (index or 0) * (h["recsize"] if is_record else inner * dt.itemsize))
+    data = f.read(size)
+    if len(data) != size:
+        raise ValueError(f"the file ends within {name}")
+    return np.frombuffer(data, dtype=dt)
+
+
+def read_slab(f, h: dict, name: str, index: int | None = None) -> np.ndarray:
+    """A whole variable, or its ``index``-th outermost slab, as float64."""
+    return _unpack(_stored(f, h, name, index), h["vars"][name]["atts"])
 
 
 def _fill(var: dict):
@@ -154,12 +168,15 @@ def _fill(var: dict):
     return None if fv is None or isinstance(fv, str) else float(_unpack(np.asarray(fv[:1]), var["atts"])[0])
 
 
-def _without_missing(values: np.ndarray, var: dict) -> np.ndarray:
-    """NaN where a reading equals the variable's ``missing_value``."""
-    mv = var["atts"].get("missing_value")
-    if mv is None or isinstance(mv, str):
-        return values
-    return np.where(np.isin(values, _unpack(np.asarray(mv), var["atts"])), np.nan, values)
+def _readings(f, h: dict, name: str, step: int, markers: list[str]) -> np.ndarray:
+    """One time step as float64, NaN where the stored value equals one of the
+    variable's ``markers``."""
+    atts, stored = h["vars"][name]["atts"], _stored(f, h, name, step)
+    values = _unpack(stored, atts)
+    for marker in markers:
+        if marker in atts and not isinstance(atts[marker], str):
+            values[np.isin(stored, atts[marker])] = np.nan
+    return values
 
 
 def list_files(path: str) -> list[str]:
@@ -178,76 +195,125 @@ def list_files(path: str) -> list[str]:
 #: Bytes of a file that one task reads.
 PART_BYTES = 64 << 20
 
+#: Values in a batch of slices handed to Spark.
+BATCH_VALUES = 1 << 20
+
 
 class _FilePartition(InputPartition):
-    """The ``part``-th of ``parts`` equal time ranges of a file."""
+    """The ``part``-th of ``parts`` equal time ranges of a file, named from the
+    folder that is read."""
 
-    def __init__(self, path: str, part: int = 0, parts: int = 1):
+    def __init__(self, path: str, name: str, part: int = 0, parts: int = 1):
         super().__init__((path, part))
-        self.path, self.part, self.parts = path, part, parts
+        self.path, self.name, self.part, self.parts = path, name, part, parts
+
 
+class _FileReader(DataSourceReader):
+    """Reads files, and with the option ``errors`` reports the unreadable ones."""
+
+    part_bytes = None
 
-class _GridReader(DataSourceReader):
     def __init__(self, options: dict):
         self.path = options["path"]
+        self.errors = options.get("errors") == "true"
+
+    def partitions(self):
+        files, out = list_files(self.path), []
+        root = os.path.dirname(files[0]) if len(files) == 1 else self.path.removeprefix("file:")
+        for p in files:
+            parts = max(1, -(-os.path.getsize(p) // self.part_bytes)) if self.part_bytes else 1
+            out += [_FilePartition(p, os.path.relpath(p, root), i, parts) for i in range(parts)]
+        return out
+
+
+#: What reading a damaged or foreign file may raise.
+UNREADABLE = (OSError, ValueError, KeyError, IndexError, struct.error)
+
+
+def _failure(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def _slice_rows(name: str, steps: list[int], times: list[float], lon: np.ndarray, lat: np.ndarray, values: list[np.ndarray],
+                fill: float | None, error: str | None, errors: bool) -> pa.RecordBatch:
+    """Slices of one file as a batch."""
+    def lists(arrays: list[np.ndarray]) -> pa.Array:
+        offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays), pa.float64()))
+
+    n = len(steps)
+    columns = {"source_file": pa.array([name] * n), "step": pa.array(steps, pa.int32()), "time_days": pa.array(times, pa.float64()),
+               "longitude": lists([lon] * n), "latitude": lists([lat] * n), "rainfall": lists(values),
+               "fill_value": pa.array([fill] * n, pa.float64())}
+    if errors:
+        columns["error"] = pa.array([error] * n, pa.string())
+    return pa.RecordBatch.from_pydict(columns)
+
+
+class _GridReader(_FileReader):
+    def __init__(self, options: dict):
+        super().__init__(options)
         self.variable = options.get("variable", "RAINFALL")
         self.lon = options.get("longitude", "LONGITUDE")
         self.lat = options.get("latitude", "LATITUDE")
         self.time = options.get("time", "TIME")
         self.part_bytes = int(options.get("partBytes", PART_BYTES))
+        self.markers = ["missing_value", "_FillValue"] if options.get("masked") == "true" else ["missing_value"]
 
-    def partitions(self):
-        out = []
-        for p in list_files(self.path):
-            parts = max(1, -(-os.path.getsize(p) // self.part_bytes))
-            out += [_FilePartition(p, i, parts) for i in range(parts)]
-        return out
-
-    def read(self, partition):
+    def _slices(self, partition):
         with open(partition.path, "rb") as f:
             h = read_header(f)
-            lon = read_slab(f, h, self.lon).tolist()
-            lat = read_slab(f, h, self.lat).tolist()
-            times = read_slab(f, h, self.time).tolist()
+            lon, lat, times = (read_slab(f, h, v) for v in (self.lon, self.lat, self.time))
             fill = _fill(h["vars"][self.variable])
-            name = os.path.basename(partition.path)
             part, parts, n = partition.part, partition.parts, len(times)
-            for t in range(n * part // parts, n * (part + 1) // parts):
-                values = _without_missing(read_slab(f, h, self.variable, t), h["vars"][self.variable]).tolist()
-                yield (name, t + 1, float(times[t]), lon, lat, values, fill)
+            end, at_once = n * (part + 1) // parts, max(1, BATCH_VALUES // max(1, len(lon) * len(lat)))
+            for t in range(n * part // parts, end, at_once):
+                steps = range(t, min(t + at_once, end))
+                values = [_readings(f, h, self.variable, i, self.markers) for i in steps]
+                yield _slice_rows(partition.name, [i + 1 for i in steps], times[steps.start:steps.stop].tolist(), lon, lat, values,
+                                  fill, None, self.errors)
+            if self.errors and n == 0:
+                yield self._no_slice(partition, None)
+
+    def _no_slice(self, partition, error):
+        nothing = np.zeros(0)
+        return _slice_rows(partition.name, [None], [None], nothing, nothing, [nothing], None, error, True)
+
+    def read(self, partition):
+        try:
+            yield from self._slices(partition)
+        except UNREADABLE as e:
+            if not self.errors:
+                raise
+            yield self._no_slice(partition, _failure(e))
 
 
 class GridSlices(DataSource):
     """``spark.read.format("quadrant_grid").option("path", folder)``; options
     ``variable``, ``longitude``, ``latitude`` and ``time`` name the file's
     variables (defaults RAINFALL, LONGITUDE, LATITUDE, TIME); ``partBytes`` is how
-    much of a file one task reads."""
+    much of a file one task reads.  With ``masked``, fill values are NaN too.  With
+    ``errors``, a column ``error`` tells why a file could not be read, or only in
+    part, and every file has a row."""
 
     @classmethod
     def name(cls):
         return "quadrant_grid"
 
     def schema(self):
-        return SLICE_SCHEMA
+        return SLICE_SCHEMA + (", error string" if self.options.get("errors") == "true" else "")
 
     def reader(self, schema):
         return _GridReader(self.options)
 
 
-class _CatalogReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.path = options["path"]
-
-    def partitions(self):
-        return [_FilePartition(p) for p in list_files(self.path)]
-
+class _CatalogReader(_FileReader):
     def read(self, partition):
         with open(partition.path, "rb") as f:
             h = read_header(f)
-        name = os.path.basename(partition.path)
         for var_name, var in h["vars"].items():
             dims = [h["dims"][i][0] for i in var["dimids"]]
-            yield (name, var_name, dims, _shape(h, var), _fill(var))
+            yield (partition.name, var_name, dims, _shape(h, var), _fill(var))
 
 
 class GridCatalog(DataSource):
@@ -264,11 +330,44 @@ class GridCatalog(DataSource):
         return _CatalogReader(self.options)
 
 
+class _AttributeReader(_FileReader):
+    def read(self, partition):
+        try:
+            with open(partition.path, "rb") as f:
+                h = read_header(f)
+        except UNREADABLE:
+            if not self.errors:
+                raise
+            return
+        for variable, atts in [(None, h["atts"]), *((name, v["atts"]) for name, v in h["vars"].items())]:
+            for name, value in atts.items():
+                text = isinstance(value, str)
+                kind = "char" if text else TYPE_NAMES[next(k for k, t in NC_TYPES.items() if np.dtype(t) == value.dtype)]
+                yield (partition.name, variable, name, kind, value if text else None, None if text else [float(v) for v in value])
+
+
+class GridAttributes(DataSource):
+    """``spark.read.format("quadrant_grid_attributes").option("path", folder)``.
+    With ``errors``, files without a readable header are passed over; the slices
+    report them."""
+
+    @classmethod
+    def name(cls):
+        return "quadrant_grid_attributes"
+
+    def schema(self):
+        return ATTRIBUTE_SCHEMA
+
+    def reader(self, schema):
+        return _AttributeReader(self.options)
+
+
 def read_grid(spark: SparkSession, path: str, variable: str = "RAINFALL",
-              lon: str = "LONGITUDE", lat: str = "LATITUDE", time: str = "TIME") -> DataFrame:
-    """One row per file and time step of the gridded files under ``path``."""
+              lon: str = "LONGITUDE", lat: str = "LATITUDE", time: str = "TIME", **options) -> DataFrame:
+    """One row per file and time step of the gridded files under ``path``.  More
+    ``options`` are those of :class:`GridSlices`."""
     spark.dataSource.register(GridSlices)
-    return (spark.read.format("quadrant_grid").option("path", path)
+    return (spark.read.format("quadrant_grid").options(**options).option("path", path)
             .option("variable", variable).option("longitude", lon)
             .option("latitude", lat).option("time", time).load())
 
@@ -277,3 +376,11 @@ def grid_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Variables of every gridded file under ``path``, from headers only."""
     spark.dataSource.register(GridCatalog)
     return spark.read.format("quadrant_grid_catalog").option("path", path).load()
+
+
+def grid_attributes(spark: SparkSession, path: str, **options) -> DataFrame:
+    """``source_file, variable, attribute, type`` and the value, ``text`` or
+    ``numbers`` as stored, of every attribute of the files under ``path``.  Those of
+    a file as a whole have no variable."""
+    spark.dataSource.register(GridAttributes)
+    return spark.read.format("quadrant_grid_attributes").options(**options).option("path", path).load()
