@@ -22,14 +22,13 @@ of the data size), chained on the driver.
   replayed again, until no guess changes.  The fixed point is the exact replay
   (by induction over partitions); stable queues go idle often, after which a
   slice no longer depends on its start state, so two rounds usually suffice.
-  From its third replay on, a slice waits until the one before it is settled, so
-  a queue that never empties costs three replays per slice at most, though one
-  round per slice.
+  A queue that never empties has to be replayed in order.  From the third round
+  on, one task replays several neighbouring slices one after another, twice as
+  many in every round, so such a queue takes some log2(slices) rounds.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable
 from functools import partial, reduce
 from operator import and_
@@ -109,29 +108,43 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
-def _replay_slice(batches, servers: int, incoming: dict, emit: bool):
-    """Replay one sorted slice.  ``incoming[pid]`` is ``(queue_id, free
-    times, jobs before)`` for a slice whose first queue began earlier.
+def _by_slice(batches):
+    """Each batch cut where a new slice begins, with the slice's number."""
+    for pdf in batches:
+        pids = pdf[SLICE].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(pids)) + 1).tolist(), len(pids)]
+        for i, j in zip(cuts, cuts[1:]):
+            if i < j:
+                yield int(pids[i]), pdf.iloc[i:j]
+
+
+def _replay_slice(batches, servers: int, incoming: dict, emit: bool, heads: frozenset = frozenset()):
+    """Replay sorted slices.  ``incoming[pid]`` is ``(queue_id, free
+    times, jobs before)`` for a slice whose first queue began earlier.  It counts
+    for the first slice of ``batches`` and for ``heads``; the others go on from the
+    slice before them.
 
     Rows repeating the previous row's job id (resent log records) are
     skipped.  With ``emit`` the per-job rows are produced, otherwise one
-    summary row for the slice.
+    summary row for each slice.
     """
-    pid = None
-    carried = None
-    cur_q = None
-    first_q = None
-    last_job = None
+    def summary() -> pd.DataFrame:
+        return pd.DataFrame({"pid": [pid], "rows": [rows], "first_queue": [first_q],
+                             "last_queue": [cur_q], "last_rows": [piece_rows],
+                             "last_service": [0], "free": [list(free)]})
+
+    pid = cur_q = first_q = last_job = None
     free = [0] * servers
-    seq = 0
-    rows = 0
-    piece_rows = 0
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        if pid is None:
-            pid = int(pdf[SLICE].iloc[0])
-            carried = incoming.get(pid)
+    seq = rows = piece_rows = 0
+    for number, pdf in _by_slice(batches):
+        if number != pid:
+            if rows and not emit:
+                yield summary()
+            first_q = int(pdf["queue_id"].iloc[0])
+            if pid is None or number in heads:
+                cur_q, free, seq = incoming.get(number) or (None, [0] * servers, 0)
+                free, last_job = list(free), None
+            pid, rows, piece_rows = number, 0, 0
         qs = pdf["queue_id"].tolist()
         js = pdf["job_id"].tolist()
         arr = pdf["arrival_us"].tolist()
@@ -140,20 +153,9 @@ def _replay_slice(batches, servers: int, incoming: dict, emit: bool):
         for i in range(len(qs)):
             q = qs[i]
             if q != cur_q:
-                if first_q is None:
-                    first_q = q
-                    if carried is not None and carried[0] == q:
-                        free = list(carried[1])
-                        seq = carried[2]
-                    else:
-                        free = [0] * servers
-                        seq = 0
-                else:
-                    free = [0] * servers
-                    seq = 0
-                cur_q = q
-                last_job = None
-                piece_rows = 0
+                free = [0] * servers
+                seq = piece_rows = 0
+                cur_q, last_job = q, None
             j = js[i]
             if j == last_job:
                 continue
@@ -190,10 +192,8 @@ def _replay_slice(batches, servers: int, incoming: dict, emit: bool):
                 "server": np.asarray(o_srv, dtype=np.int32),
                 "start_us": np.asarray(o_st, dtype=np.int64),
                 "completion_us": np.asarray(o_done, dtype=np.int64)})
-    if not emit and rows:
-        yield pd.DataFrame({"pid": [pid], "rows": [rows], "first_queue": [first_q],
-                            "last_queue": [cur_q], "last_rows": [piece_rows],
-                            "last_service": [0], "free": [list(free)]})
+    if rows and not emit:
+        yield summary()
 
 
 def _replay_single(batches, incoming: dict, emit: bool):
@@ -280,22 +280,43 @@ def _settled_starts(ordered: DataFrame, servers: int) -> dict:
     """The exact state in which every slice that continues a queue starts."""
     summaries: dict = {}
     started: dict = {}   # the state that each slice was last replayed from
-    replays: Counter = Counter()
-    ready = None
+    replay = partial(_replay_slice, servers=servers, emit=False)
+    chosen, heads, length = ordered, frozenset(), 0
+    runs: list[list[int]] = []
     while True:
-        src = ordered if ready is None else ordered.where(F.col(SLICE).isin(ready))
-        for r in src.mapInPandas(partial(_replay_slice, servers=servers, incoming=started, emit=False),
-                                 SUMMARY_SCHEMA).collect():
+        for r in chosen.mapInPandas(partial(replay, incoming=started, heads=heads), SUMMARY_SCHEMA).collect():
             summaries[r["pid"]] = r.asDict()
-            replays[r["pid"]] += 1
         incoming = _chain(summaries, servers)
+        # Slices within a run started where the one before them ended.
+        started.update({p: incoming.get(p) for run in runs for p in run[1:]})
         order = sorted(summaries)
-        stale = {p for p in order if incoming.get(p) != started.get(p)}
+        stale = [p for p in order if incoming.get(p) != started.get(p)]
         if not stale:
             return incoming
-        ready = [p for before, p in zip([None, *order], order)
-                 if p in stale and (replays[p] < 2 or before not in stale)]
-        started.update({p: incoming.get(p) for p in ready})
+        length = 2 * length or 1
+        runs = _runs(order, set(stale), length)
+        started.update({run[0]: incoming.get(run[0]) for run in runs})
+        heads = frozenset(run[0] for run in runs)
+        chosen = ordered.where(F.col(SLICE).isin([p for run in runs for p in run]))
+        if length > 1:
+            run_of = [0] * (order[-1] + 1)
+            for i, run in enumerate(runs):
+                for p in run:
+                    run_of[p] = i
+            chosen = (chosen.repartition(len(runs), F.element_at(F.lit(run_of), F.col(SLICE) + 1))
+                      .sortWithinPartitions(SLICE, *JOB_KEY))
+
+
+def _runs(order: list[int], stale: set[int], length: int) -> list[list[int]]:
+    """The stale slices one by one if ``length`` is 1; else, of every stretch of
+    neighbouring ones, the first ``length``."""
+    runs: list[list[int]] = []
+    for before, p in zip([None, *order], order):
+        if p in stale and (length == 1 or before not in stale):
+            runs.append([p])
+        elif p in stale and len(runs[-1]) < length and runs[-1][-1] == before:
+            runs[-1].append(p)
+    return runs
 
 
 def order_jobs(jobs: DataFrame, partitions: int | None = None) -> DataFrame:

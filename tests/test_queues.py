@@ -380,10 +380,11 @@ def test_job_tables_of_a_known_case(spark):
     assert rows(queues.hourly_lengths(replayed)) == [(1, 0, 0.0, 1.0, 0), (1, 1, 1.0, 1.0, 1), (1, 2, 0.0, 1.0, 0), (1, 3, 0.0, 0.5, 0)]
 
 
-def test_busy_queue_needs_few_replays(spark, monkeypatch):
+@pytest.mark.parametrize("slices,rounds", [(12, 6), (64, 9)])
+def test_busy_queue_needs_few_replays(spark, monkeypatch, slices, rounds):
     # Made-up queue that never empties, on two servers: work stays in proportion to the slices.
     jobs = spark.range(3000).selectExpr("1L AS queue_id", "id AS job_id", "id * 10 AS arrival_us", "30 + id % 7 AS service_us")
-    ordered = sequential.order_jobs(jobs, 12)
+    ordered = sequential.order_jobs(jobs, slices)
     replays, where = [], type(ordered).where
     monkeypatch.setattr(type(ordered), "where", lambda df, cond: replays.append(str(cond)) or where(df, cond))
     got = {r.job_id: r.completion_us for r in sequential.replay_ordered(ordered, 2).collect()}
@@ -392,7 +393,8 @@ def test_busy_queue_needs_few_replays(spark, monkeypatch):
         k = free.index(min(free))
         free[k] = max(free[k], 10 * i) + 30 + i % 7
         assert got[i] == free[k]
-    assert 12 + sum(c.count(",") for c in replays) <= 3 * 12 + len(replays)
+    assert slices + sum(c.count(",") for c in replays) <= 3 * slices + len(replays)
+    assert len(replays) < rounds
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
