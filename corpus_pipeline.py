@@ -4,6 +4,9 @@
 before it kept and returns them in the same columns; the last one returns the
 batches.  ``run`` writes every step's result to the shared scratch folder and
 reads it again, so a lost executor costs one step at most.
+
+Steps decide by ``doc_id``.  Documents without one cannot be told apart, so they
+stay: none is dropped for what another holds.
 """
 
 from __future__ import annotations
@@ -19,16 +22,23 @@ from quadrant.llm.similar import similar_groups
 from quadrant.runtime import read_table, scratch_path
 
 
+def _among(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose id is in ``kept``, and those without an id."""
+    none = docs.sparkSession.createDataFrame([(None,)], kept.select("doc_id").schema)
+    ids = kept.select("doc_id").union(none).distinct().withColumnRenamed("doc_id", "_kept")
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents in which no language is recognised."""
     found = predict_language(docs, docs.select("doc_id", "lang")).where(F.col("lang_pred") != UNKNOWN)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi")
+    return _among(docs, found)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of every group of near-duplicates."""
     groups = similar_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    return _among(docs, groups.where("doc_id = component_id"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
