@@ -10,9 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +19,6 @@ from quadrant.runtime import ensure_checkpoint_dir
 #: Hosts in the absolute addresses of a page's attributes.
 LINKED_HOST = r"""(?i)\s(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
-#: So many links and seeds are settled in memory, where a round costs next to nothing.
-FEW = 200_000
-
 _REST = r"^([^/?#]*)([^?#]*)"
 
 
@@ -71,20 +65,6 @@ def host_links(pages: DataFrame, host: str, html: str) -> DataFrame:
             .where((F.col("source") != "") & (F.col("target") != "") & (F.col("source") != F.col("target"))).distinct())
 
 
-def _settle(edges: pd.DataFrame, start: pd.DataFrame, damping: float, settled: float) -> pa.Table:
-    """The scores of a small graph, as the rounds in ``propagate`` give them."""
-    names = [edges["kind"] + " " + edges["host"], edges["kind"] + " " + edges["to"], start["kind"] + " " + start["host"]]
-    node, known = pd.factorize(np.concatenate([n.to_numpy(object) for n in names]))
-    source, target, seed = np.split(node, [len(edges), 2 * len(edges)])
-    base = np.bincount(seed, start["score"] * (1 - damping), len(known))
-    ranks, added = base, 1.0
-    while added * damping / (1 - damping) >= settled:
-        now = base + np.bincount(target, ranks[source] * edges["share"].to_numpy(), len(known))
-        ranks, added = now, now.sum() - ranks.sum()
-    kind, host = zip(*(k.split(" ", 1) for k in known)) if len(known) else ((), ())
-    return pa.table({"kind": pa.array(kind, pa.string()), "host": pa.array(host, pa.string()), "score": pa.array(ranks, pa.float64())})
-
-
 def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, settled: float = 1e-6,
               keep_every: int = 5) -> DataFrame:
     """Trust and distrust of every host that a seed reaches.
@@ -104,12 +84,9 @@ def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, sett
     total = seeds.groupBy("kind").agg(F.sum("score").alias("total"))
     start = seeds.join(F.broadcast(total), "kind").select("kind", "host", (F.col("score") / F.col("total")).alias("score")).checkpoint()
     ranks = base = start.withColumn("score", F.col("score") * (1 - damping))
-    few = edges.count() + start.count() <= FEW
-    if few:
-        ranks = links.sparkSession.createDataFrame(_settle(edges.toArrow().to_pandas(), start.toArrow().to_pandas(), damping, settled))
     # Scores only grow, so their sum shows every change; what is to come shrinks by the damping.
     before, now, rest = -1.0, 0.0, damping ** keep_every / (1 - damping ** keep_every)
-    while not few and (now - before) * rest >= settled:
+    while (now - before) * rest >= settled:
         for _ in range(keep_every):
             passed = ranks.join(edges, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
             ranks = passed.union(base).groupBy("kind", "host").agg(F.sum("score").alias("score"))
