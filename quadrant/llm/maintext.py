@@ -32,10 +32,13 @@ _ENDS_OWN = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",),
 
 #: Tokens of class, id and role that speak for or against an article.
 FOR = set("article body content entry main post story text".split())
-AGAINST = set("ad ads advert advertisement alert author banner bar breadcrumb button comment comments consent cookie footer form header "
+AGAINST = set("ad ads advert advertisement alert author banner bar breadcrumb button comment comments consent cookie disqus footer form header "
               "login menu meta modal nav navigation newsletter notice pager popup promo related share sharing sidebar signup social "
               "sponsor sponsored subscribe tags toolbar widget".split())
 
+#: Long tokens also count at the start of a name, as in ``commentlist``.
+_LONG_AGAINST = tuple(t for t in sorted(AGAINST) if len(t) > 6)
+
 _KINDS = ["article main", "p", "h1 h2 h3 h4 h5 h6", "ul ol dl", "li dt dd", "nav menu", "header", "footer", "aside",
           "form button input select textarea fieldset label", "div section", "table tbody thead tr td th", "blockquote pre figure figcaption", "html body"]
 _KIND = {tag: i for i, tags in enumerate(_KINDS) for tag in tags.split()}
@@ -154,7 +157,7 @@ _SIZES = [-10, -9, -7]
 
 def _attribute_tokens(attrs: list) -> tuple[int, int]:
     tokens = [t for k, v in attrs if k in ("class", "id", "role") and v for t in re.split(r"[^a-z]+", v.lower())]
-    return sum(t in FOR for t in tokens), sum(t in AGAINST for t in tokens)
+    return sum(t in FOR for t in tokens), sum(t in AGAINST or t.startswith(_LONG_AGAINST) for t in tokens)
 
 
 def features(pages: list[list[Element]]) -> np.ndarray:
@@ -230,10 +233,10 @@ def made_up_page(rng: random.Random) -> str:
     low = [f"<footer>{say(2, 20)}</footer>", f"<footer><p>{say(2, 30)}</p>{links()}</footer>", named("div", ["footer", "site-footer"], say(2, 20))]
     some = lambda parts, most: "".join(rng.sample(parts, rng.randint(0, min(most, len(parts)))))
     k = " data-keep"
-    longest = rng.choice([2, 20, 160])
-    body = [f"<p{k}>{say(1, longest)}</p>" for _ in range(rng.randint(1, 14))]
+    longest = rng.choice([1, 2, 20, 160])
+    body = [f"<p{k}>{say(1, longest)}</p>" for _ in range(rng.randint(1, 14) if longest > 1 else 1)]
     body += [x for x in (f"<ul{k}>" + f"<li{k}>{say(1, 25)}</li>" * 3 + "</ul>", f"<blockquote{k}><p{k}>{say(3, 40)}</p></blockquote>", f"<h2{k}>{say(1, 6)}</h2>",
-                         f"<pre{k}>{say(3, 30)}</pre>", f"<table{k}><tr{k}><td{k}>{say(1, 5)}</td><td{k}>{say(1, 5)}</td></tr></table>", f"<div{k}>{say(3, 90)}</div>") if rng.random() < 0.3]
+                         f"<pre{k}>{say(3, 30)}</pre>", f"<table{k}><tr{k}><td{k}>{say(1, 5)}</td><td{k}>{say(1, 5)}</td></tr></table>", f"<div{k}>{say(3, 90)}</div>") if rng.random() < (0.3 if longest > 1 else 0)]
     rng.shuffle(body)
     inner = (f"<h1{k}>{say(1, 10)}</h1>" if rng.random() < 0.8 else "") + "".join(x + (some(side, 1) if rng.random() < 0.08 else "") for x in body)
     inner += some(talk, 1) if rng.random() < 0.3 else ""
