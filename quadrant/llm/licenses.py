@@ -1,8 +1,9 @@
 """Finds licence notices by base phrases and by templates whose fixed wording
 must match word for word.
 
-A template is plain words with two kinds of markup: ``[...]`` may be missing,
-and ``{n}`` stands for up to ``n`` words of any kind (a name, a year).
+A template is plain words with three kinds of markup: ``[...]`` may be missing,
+of ``(... | ...)`` one part must stand, and ``{n}`` stands for up to ``n`` words of
+any kind (a name, a year).
 """
 
 from __future__ import annotations
@@ -23,13 +24,30 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license version 2 0 [the license]",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the "
-           "following conditions are met",
-    "cc-by-4.0": "licensed under [a] [the] [creative commons attribution] [cc by] 4 0 [international] [license]",
-    "cc-by-nc-4.0": "licensed under [a] [the] [creative commons attribution noncommercial] [cc by nc] 4 0 [international] [license]",
+           "following conditions are met [1] redistributions of source code must retain the above copyright notice this list of "
+           "conditions and the following disclaimer [2] redistributions in binary form must reproduce the above copyright notice "
+           "this list of conditions and the following disclaimer in the documentation and or other materials provided with the "
+           "distribution [[3] neither the name of {9} nor the names of its contributors may be used to endorse or promote products "
+           "derived from this software without specific prior written permission] this software is provided by {9} as is and any "
+           "express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a "
+           "particular purpose are disclaimed in no event shall {9} be liable for any direct indirect incidental special exemplary "
+           "or consequential damages including but not limited to procurement of substitute goods or services loss of use data or "
+           "profits or business interruption however caused and on any theory of liability whether in contract strict liability or "
+           "tort including negligence or otherwise arising in any way out of the use of this software even if advised of the "
+           "possibility of such damage",
+    "cc-by-4.0": "licensed under [a] [the] ( creative commons attribution | cc by ) 4 0 [international] [license]",
+    "cc-by-nc-4.0": "licensed under [a] [the] ( creative commons attribution noncommercial | cc by nc ) 4 0 [international] [license]",
     "gpl-3.0": "licensed under [the] [terms of the] [gnu] general public license version 3 [or later]",
     "mit": "[released] [licensed] under the mit license",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-                "documentation files the software to deal in the software without restriction",
+                "documentation files the software to deal in the software without restriction including without limitation the "
+                "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+                "persons to whom the software is furnished to do so subject to the following conditions the above copyright notice "
+                "and this permission notice shall be included in all copies or substantial portions of the software the software is "
+                "provided as is without warranty of any kind express or implied including but not limited to the warranties of "
+                "merchantability fitness for a particular purpose and noninfringement in no event shall ( the authors or copyright "
+                "holders | {9} ) be liable for any claim damages or other liability whether in an action of contract tort or otherwise "
+                "arising from out of or in connection with the software or the use or other dealings in the software",
     "reserved": "[copyright {6}] all rights reserved",
 }
 
@@ -53,11 +71,24 @@ class Automaton:
     @classmethod
     def of(cls, template: str) -> Automaton:
         self, at, opened = cls(), 0, []
+        ends: list[list[int]] = []  # of the parts of each open choice
         for token in template.replace("[", " [ ").replace("]", " ] ").split():
             if token == "[":
                 opened.append(at)
             elif token == "]":
                 self.skips[opened.pop()].append(at)
+            elif token == "(":
+                opened.append(at)
+                ends.append([])
+            elif token == "|":
+                ends[-1].append(at)
+                at = opened[-1]
+            elif token == ")":
+                opened.pop()
+                after = self._state()
+                for end in [*ends.pop(), at]:
+                    self.skips[end].append(after)
+                at = after
             elif token[0] == "{":
                 begin = at
                 for _ in range(int(token[1:-1])):

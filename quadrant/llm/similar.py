@@ -181,7 +181,8 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     ``width`` words) and ``component_id``, the smallest id that links lead to.
 
     A text of fewer words is one shingle.  Texts without words link with
-    nothing, so their component is their own id.
+    nothing, so their component is their own id.  So do texts that only rows
+    without an id hold.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "similar")

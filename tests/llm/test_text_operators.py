@@ -192,6 +192,25 @@ def test_license_templates(spark):
     assert (got[0].first_word, got[2].first_word, got[1].first_word, got[4].n_words) == (2, 4, None, 0)
 
 
+def test_licenses_need_their_mandatory_wording(spark):
+    whole = licenses.TEMPLATES["mit-text"].replace("( the authors or copyright holders | {9} )", "the authors")
+    bsd = licenses.TEMPLATES["bsd"].replace("{9}", "Ann Lee").replace("[", "").replace("]", "")
+    texts = ["Licensed under 4.0", "licensed under the Creative Commons Attribution 4.0 license", whole, whole.replace("free of charge", "for a fee"),
+             whole.rsplit(" ", 1)[0], bsd, bsd.replace("disclaimed", "given"), "Licensed under CC-BY-NC 4.0"]
+    got = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i].labels for i in range(8)] == [[], ["cc-by-4.0"], ["mit-text"], [], [], ["bsd"], [], ["cc-by", "cc-by-nc-4.0"]]
+
+
+def test_template_automaton_equals_a_pattern():
+    rng = random.Random(4)
+    automaton = licenses.Automaton.of("a [b [c]] ( d | e f | [g] ) {2} a")
+    pattern = re.compile(r"a (b (c )?)?(d |e f |(g )?)(\w ){0,2}a ")
+    for _ in range(3000):
+        words = rng.choices("aabcdefg", k=rng.randint(1, 9))
+        ends = [j for j in range(1, len(words) + 1) if pattern.fullmatch(" ".join(words[:j]) + " ")]
+        assert automaton.match(words, 0) == max(ends, default=None)
+
+
 def test_url_rules_and_distrust(spark):
     pages = spark.createDataFrame([
         (1, "http://A.bad/x?q", None), (2, "http://friend.org/y", '<a href="http://a.bad/1">'), (3, "https://good.com/en/1", '<a href="//site.info/">'),
@@ -202,9 +221,33 @@ def test_url_rules_and_distrust(spark):
         4: ("site.info", "/z", None, "allow"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow")}
 
 
-@pytest.mark.parametrize("few", [linkgraph.FEW, 0])
-def test_distrust_reaches_the_end_of_a_long_chain(spark, monkeypatch, few):
-    monkeypatch.setattr(linkgraph, "FEW", few)
+def plain_rank(links, seeds, rounds=200):
+    """Personalised PageRank by the definition; ends of the web keep nothing."""
+    hosts = {h for link in links for h in link} | set(seeds)
+    rank = start = {h: 0.15 * seeds.get(h, 0) / sum(seeds.values()) for h in hosts}
+    for _ in range(rounds):
+        passed = dict(start)
+        for a, b in links:
+            passed[b] += 0.85 * rank[a] / sum(a == c for c, _ in links)
+        rank = passed
+    return rank
+
+
+def test_trust_and_distrust_of_a_branching_graph(spark):
+    # Made-up hosts: every one links to some others, one to nearly all.
+    rng = random.Random(8)
+    links = sorted({(rng.choice("aabcdefghij"), rng.choice("bcdefghijk")) for _ in range(60)})
+    links = [(a, b) for a, b in links if a != b]
+    trusted, blocked = {"a": 2.0, "e": 1.0}, {"k": 1.0, "b": 3.0}
+    seeds = [("trust", h, s) for h, s in trusted.items()] + [("distrust", h, s) for h, s in blocked.items()]
+    got = linkgraph.propagate(spark.createDataFrame(links, "source string, target string"), spark.createDataFrame(seeds, "kind string, host string, score double"))
+    trust, distrust = plain_rank(links, trusted), plain_rank([(b, a) for a, b in links], blocked)
+    for r in got.collect():
+        assert (r.trust, r.distrust) == (pytest.approx(trust[r.host], abs=1e-5), pytest.approx(distrust[r.host], abs=1e-5))
+    assert got.count() == 11
+
+
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
     pages = [(i, f"http://h{i}.org/", f'<a href="http://h{i + 1}.org/">') for i in range(15)] + [(15, "http://h15.org/", "")]
     rows = linkgraph.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "h15.org/")]).collect()
     assert {r.verdict for r in rows} == {"block"}
@@ -221,6 +264,13 @@ def test_main_text_of_a_page(spark):
         1: "Head & line\n\nFirst bold text of some length that reads like prose.\n\nSecond paragraph, also with a few words in it.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("talk", ["<ul class=commentlist><li><p>{}</p></li></ul>", "<div id=disqus_thread><p>{}</p></div>", "<div class=comments>{}</div>"])
+def test_short_articles_stay_and_comments_go(spark, talk):
+    talk = talk.format("So nice to read this, thanks a lot.")
+    page = f"<nav><a href=/>Home</a></nav><article><h1>Eau.</h1><p>Eau.</article>{talk}<footer>Imprint and more</footer>"
+    assert maintext.extract_text(spark.createDataFrame([(1, page)], "page_id long, html string")).first().text == "Eau.\n\nEau."
+
+
 @pytest.mark.parametrize("head", ["<head><meta charset=utf-8><title>no</title><style>p {}</style><body>", "<head><link rel=icon href=x><title>no</title>",
                                   "<head><title>no</title><noframes>no</noframes></head><body>"])
 def test_pages_may_leave_out_the_end_of_their_head(head):
