@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from quadrant.llm.columns import ascii_lower
 from quadrant.runtime import ensure_checkpoint_dir
 
+#: Links that one task passes scores along.  A small graph takes many rounds, in
+#: which empty partitions would cost more than the links.
+LINKS_PER_TASK = 200_000
+
 #: Hosts in the absolute addresses of a page's attributes.
 LINKED_HOST = r"""(?i)\s(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -81,15 +85,17 @@ def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, sett
                                                  F.col(target).alias("to"), "share")
 
     edges = flow("trust", "source", "target").union(flow("distrust", "target", "source")).checkpoint()
+    tasks = 1 + edges.count() // LINKS_PER_TASK
+    edges = edges.coalesce(tasks)
     total = seeds.groupBy("kind").agg(F.sum("score").alias("total"))
-    start = seeds.join(F.broadcast(total), "kind").select("kind", "host", (F.col("score") / F.col("total")).alias("score")).checkpoint()
+    start = seeds.join(F.broadcast(total), "kind").select("kind", "host", (F.col("score") / F.col("total")).alias("score")).coalesce(tasks).checkpoint()
     ranks = base = start.withColumn("score", F.col("score") * (1 - damping))
     # Scores only grow, so their sum shows every change; what is to come shrinks by the damping.
     before, now, rest = -1.0, 0.0, damping ** keep_every / (1 - damping ** keep_every)
     while (now - before) * rest >= settled:
         for _ in range(keep_every):
             passed = ranks.join(edges, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-            ranks = passed.union(base).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+            ranks = passed.union(base).groupBy("kind", "host").agg(F.sum("score").alias("score")).coalesce(tasks)
         ranks = ranks.checkpoint()
         before, now = now, ranks.agg(F.sum("score")).first()[0] or 0.0
     side = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
