@@ -25,11 +25,27 @@ from quadrant.runtime import bounded_broadcast
 # day table (one row per distinct date).
 MAX_DAYS = 200_000
 
+# Repeated slices whose keys are broadcast, some 10 MB.
+MAX_REPEATS = 100_000
+
 
 def distinct_slices(slices: DataFrame) -> DataFrame:
     """Each ``(source_file, step)`` once; repeated deliveries are exact copies.
-    The one shuffle of the compact slice rows, before any explode."""
-    return slices.dropDuplicates(["source_file", "step"])
+
+    The repeated keys are found first, from the key columns alone, so that only
+    their slices are shuffled.  Where more than ``MAX_REPEATS`` keys repeat, all
+    slices are.
+    """
+    key = ["source_file", "step"]
+    again = slices.groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1").select(*[F.col(k).alias(f"_{k}") for k in key])
+    repeats = again.limit(MAX_REPEATS + 1).count()
+    if repeats == 0:
+        return slices
+    if repeats > MAX_REPEATS:
+        return slices.dropDuplicates(key)
+    again = F.broadcast(again)
+    same = F.col("source_file").eqNullSafe(F.col("_source_file")) & F.col("step").eqNullSafe(F.col("_step"))
+    return slices.join(again, same, "left_anti").union(slices.join(again, same, "left_semi").dropDuplicates(key))
 
 
 def slice_steps(slices: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:
@@ -146,6 +162,13 @@ def rainfall_frames(slices: DataFrame, first: int = 1, last: int | None = None,
         "frame", sqrt_scale(F.col("value"), lo, hi).alias("intensity"))
 
 
+def study_readings(slices: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:
+    """``longitude, latitude, date, rainfall`` of the valid readings in steps
+    ``first..last``."""
+    c = cells(_study_slices(slices, first, last), ["date"])
+    return c.where(is_valid(F.col("value"), F.col("fill_value"))).select("longitude", "latitude", "date", F.col("value").alias("rainfall"))
+
+
 def monthly_totals(slices: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:
     """Per grid cell and calendar month: days with a
     valid reading, wet days (reading above 0), total, mean and largest daily

@@ -70,7 +70,7 @@ def clip_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolate_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grids.interpolate_frames(_frames(spark, data_dir), TWEEN_STEPS)
+    return grids.interpolate_frames(grids.study_readings(_slices(spark, data_dir), FIRST_STEP, LAST_STEP), TWEEN_STEPS)
 
 
 def rainfall_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -285,7 +285,8 @@ SURVEY_SCHEMA = "row_id bigint, hh_id bigint, person_no int, sex int, age int, "
 
 
 def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The survey as exported to CSV with its original headers."""
+    """The survey as exported to CSV with its original headers.  No field holds a
+    line break, so large files are read by several tasks."""
     from pyspark.sql.types import _parse_datatype_string
     from quadrant.sources.csv import read_csv
-    return read_csv(spark, path, SURVEY_HEADERS, _parse_datatype_string(SURVEY_SCHEMA))
+    return read_csv(spark, path, SURVEY_HEADERS, _parse_datatype_string(SURVEY_SCHEMA), multi_line=False)

@@ -97,3 +97,17 @@ def test_extremes_end_spells_at_missing_days(spark):
     rows = [("f", d, 44560.0 + d, [70.0], [10.0], [v], None) for d, v in rain.items()]
     got = grids.yearly_extremes(slice_df(spark, rows)).first()
     assert tuple(got) == (70.0, 10.0, 2023, 10, 47.0, 25.0, 31.0, pytest.approx(47 / 9), 2, 1, 1, 6)
+
+
+@pytest.mark.parametrize("most", [0, 5, 100_000])
+def test_repeated_slices_count_once(spark, monkeypatch, most):
+    # Made-up deliveries: some slices come twice or three times, one has no step.
+    monkeypatch.setattr(grids, "MAX_REPEATS", most)
+    keys = [("a", 1), ("a", 2), ("a", 2), ("b", 1), ("b", 1), ("b", 1), ("b", None), ("b", None)]
+    s = slice_df(spark, [(f, i, 44561.0, [1.0], [1.0], [float(i or 0)], None) for f, i in keys])
+    assert sorted((tuple(r)[:2] for r in grids.distinct_slices(s).collect()), key=str) == sorted(set(keys), key=str)
+
+
+def test_long_table_comes_in_date_order(spark, data_root):
+    rows = [(r.date, r.longitude, r.latitude) for r in plans.rainfall_frames(spark, os.path.join(data_root, "sf0.01")).select("date", "longitude", "latitude").collect()]
+    assert len({r[0] for r in rows}) > 1 and rows == sorted(rows)

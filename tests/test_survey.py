@@ -215,3 +215,30 @@ def test_gap_parts_add_up_to_the_gap(spark, data_root, folder):
         x = np.column_stack([np.ones(len(own)), own[terms].to_numpy(float)])
         want = np.linalg.lstsq(x, own["log_wage"].to_numpy(float), rcond=None)[0]
         assert [got[t][coef] for t in ["const", *terms]] == pytest.approx(want.tolist(), abs=1e-7)
+
+
+def test_omnibus_columns_equal_the_formula(spark):
+    cases = [(20.0, 0.5, 4.0), (1000.0, -0.1, 2.9), (8.0, 0.2, 1.7), (7.0, 0.5, 4.0)]
+    df = spark.createDataFrame(cases, "n double, skew double, kurtosis double")
+    k2, p = regression.omnibus_columns(F.col("n"), F.col("skew"), F.col("kurtosis"))
+    got = df.select(k2.alias("k2"), p.alias("p")).collect()
+    assert got[3].k2 is None and got[3].p is None
+    for case, r in zip(cases[:3], got):
+        assert (r.k2, r.p) == pytest.approx(regression._omnibus(*case))
+
+
+def test_large_survey_files_are_read_by_several_tasks(spark, tmp_path):
+    # Made-up survey rows under the export's headers.
+    names = {v: k for k, v in plans.SURVEY_HEADERS.items()}
+    columns = [c.split()[0] for c in plans.SURVEY_SCHEMA.split(",")]
+    lines = [",".join(names.get(c, c) for c in columns), *(",".join([str(i)] + ["1"] * (len(columns) - 1)) for i in range(60_000))]
+    (tmp_path / "survey.csv").write_text("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        read = plans.read_survey_csv(spark, str(tmp_path / "survey.csv"))
+        assert read.select(F.spark_partition_id()).distinct().count() > 1
+        assert sorted(r.row_id for r in read.select("row_id").collect()) == list(range(60_000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
