@@ -153,19 +153,26 @@ def _linked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             yield pa.record_batch([rows.column("a"), rows.column("b")], names=["a", "b"])
 
 
+#: Links that one task follows.  Small graphs take several rounds too, in which
+#: empty partitions would cost more than the links.
+LINKS_PER_TASK = 500_000
+
+
 def components(links: DataFrame, *, most_rounds: int = 50) -> DataFrame:
     """``node`` and ``root``, the least node that links (``a``, ``b``) lead to,
     for every node that has one; by alternating stars."""
     ensure_checkpoint_dir(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct().checkpoint()
-    before = None
+    tasks = 1 + edges.count() // LINKS_PER_TASK
+    edges, before = edges.coalesce(tasks), None
     for _ in range(most_rounds):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        edges = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).coalesce(tasks)
+        edges = (both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .coalesce(tasks).distinct().coalesce(tasks))
+        least = edges.groupBy("u").agg(F.min("v").alias("m")).coalesce(tasks)
         edges = (edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .union(least).distinct().checkpoint())
+                 .union(least).coalesce(tasks).distinct().coalesce(tasks).checkpoint())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break
