@@ -123,3 +123,26 @@ def test_half_made_commit_record_counts_for_nothing(spark):
     for _ in range(2):
         versioned.append_once({"t": rows}, folder, "b1")
     assert versioned.read_appended(spark, folder, "t", spark.range(0)).count() == 5
+
+
+@pytest.fixture
+def joins_by_shuffle(spark):
+    """Joins shuffle both sides unless a job asks for a broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_rows_are_not_shuffled_to_find_few_unmatched_keys(spark, joins_by_shuffle):
+    # Made-up books: nearly all of one author, so a shuffle by author would fill one task.
+    author = spark.createDataFrame([(1, "A", None)], "id long, first_name string, last_name string")
+    book = spark.range(1000).selectExpr("id", "IF(id < 990, 1L, IF(id < 995, NULL, id)) AS author_id")
+    got = integrity.check_foreign_keys({"author": author, "book": book}, LENDING_SPECS)
+    assert shuffles(got) == 0
+    assert sorted(tuple(r) for r in got.collect()) == [("book", "foreign_key:author_id", i, i) for i in range(995, 1000)]
