@@ -25,7 +25,7 @@ def test_extended_buckets_keep_few_parts_and_old_states(spark):
     assert t.last_batch() == -1 and rows_of(t.read()) == []
     for i in range(11):
         new = [(i, "a"), (100 + i // 10, "b")] if i != 5 else []
-        want.append(sorted((want[-1] if want else []) + new))
+        want.append(sorted((want[-1] if want else []) + new, key=repr))
         t.extend(spark.createDataFrame(new, SCHEMA), i)
         assert t.last_batch() == i
     assert rows_of(t.read()) == want[-1] and rows_of(t.read(4)) == want[4]
@@ -42,7 +42,7 @@ def test_a_batch_is_committed_once_and_as_a_whole(spark):
     spark.range(1).selectExpr("'x' AS attempt", "3L AS entries", "0L AS bucket").write.json(f"{t._record(1)}/x")
     assert t.last_batch() == 0
     t.replace(spark.createDataFrame([(3, "c")], SCHEMA), 1)
-    assert t.last_batch() == 1 and rows_of(t.read()) == [(3, "c"), (11, "b")]
+    assert t.last_batch() == 1 and rows_of(t.read()) == [(11, "b"), (3, "c")]
     with pytest.raises(ValueError):
         t.read(7)
 
