@@ -146,3 +146,12 @@ def test_rows_are_not_shuffled_to_find_few_unmatched_keys(spark, joins_by_shuffl
     got = integrity.check_foreign_keys({"author": author, "book": book}, LENDING_SPECS)
     assert shuffles(got) == 0
     assert sorted(tuple(r) for r in got.collect()) == [("book", "foreign_key:author_id", i, i) for i in range(995, 1000)]
+
+
+def test_ingest_marks_rows_without_shuffling_them(spark, joins_by_shuffle):
+    t = small_tables(spark)
+    books = t["book"].distinct().withColumn("_holders", F.lit(1))
+    marked = plans._marked(books, LENDING_SPECS["book"], t)
+    assert shuffles(marked) == shuffles(books)
+    assert {r.id: set(r._rules) for r in marked.collect()} == {
+        1: {"type:publication_year", "check:publication_year"}, 2: {"check:copies_owned", "foreign_key:author_id"}}
