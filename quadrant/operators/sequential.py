@@ -145,53 +145,35 @@ def _replay_slice(batches, servers: int, incoming: dict, emit: bool, heads: froz
                 cur_q, free, seq = incoming.get(number) or (None, [0] * servers, 0)
                 free, last_job = list(free), None
             pid, rows, piece_rows = number, 0, 0
-        qs = pdf["queue_id"].tolist()
-        js = pdf["job_id"].tolist()
-        arr = pdf["arrival_us"].tolist()
-        svc = pdf["service_us"].tolist()
-        o_q, o_j, o_a, o_s, o_seq, o_srv, o_st, o_done = ([] for _ in range(8))
-        for i in range(len(qs)):
-            q = qs[i]
-            if q != cur_q:
+        q, j, arrival, service = (pdf[c].to_numpy(dtype=np.int64) for c in ("queue_id", "job_id", "arrival_us", "service_us"))
+        kept = np.append((q[0], j[0]) != (cur_q, last_job), (q[1:] != q[:-1]) | (j[1:] != j[:-1]))
+        last_job = j[-1]
+        if not kept.all():
+            q, j, arrival, service = (c[kept] for c in (q, j, arrival, service))
+        if not len(q):
+            continue
+        server, starts, numbers = [], [], []
+        cuts = [0, *(np.flatnonzero(np.diff(q)) + 1).tolist(), len(q)]
+        for begin, end in zip(cuts, cuts[1:]):
+            if q[begin] != cur_q:
                 free = [0] * servers
                 seq = piece_rows = 0
-                cur_q, last_job = q, None
-            j = js[i]
-            if j == last_job:
-                continue
-            last_job = j
-            a = arr[i]
-            k = 0
-            fk = free[0]
-            for m in range(1, servers):
-                if free[m] < fk:
-                    k = m
-                    fk = free[m]
-            start = a if a > fk else fk
-            done = start + svc[i]
-            free[k] = done
-            seq += 1
-            rows += 1
-            piece_rows += 1
-            if emit:
-                o_q.append(q)
-                o_j.append(j)
-                o_a.append(a)
-                o_s.append(svc[i])
-                o_seq.append(seq)
-                o_srv.append(k + 1)
-                o_st.append(start)
-                o_done.append(done)
-        if emit and o_q:
+                cur_q = int(q[begin])
+            for a, s in zip(arrival[begin:end].tolist(), service[begin:end].tolist()):
+                start = min(free)
+                k = free.index(start)
+                if a > start:
+                    start = a
+                free[k] = start + s
+                server.append(k + 1)
+                starts.append(start)
+            numbers.append(np.arange(seq + 1, seq + 1 + end - begin))
+            seq, rows, piece_rows = (n + end - begin for n in (seq, rows, piece_rows))
+        if emit:
+            starts = np.asarray(starts, dtype=np.int64)
             yield pd.DataFrame({
-                "queue_id": np.asarray(o_q, dtype=np.int64),
-                "job_id": np.asarray(o_j, dtype=np.int64),
-                "arrival_us": np.asarray(o_a, dtype=np.int64),
-                "service_us": np.asarray(o_s, dtype=np.int64),
-                "seq": np.asarray(o_seq, dtype=np.int64),
-                "server": np.asarray(o_srv, dtype=np.int32),
-                "start_us": np.asarray(o_st, dtype=np.int64),
-                "completion_us": np.asarray(o_done, dtype=np.int64)})
+                "queue_id": q, "job_id": j, "arrival_us": arrival, "service_us": service, "seq": np.concatenate(numbers),
+                "server": np.asarray(server, dtype=np.int32), "start_us": starts, "completion_us": starts + service})
     if rows and not emit:
         yield summary()
 

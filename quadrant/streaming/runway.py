@@ -203,9 +203,9 @@ PLACED_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("placed", T.Bool
 
 
 def _assignment_tables(spark: SparkSession, sink: str) -> dict[str, BucketedTable]:
-    """``jobs`` by the day of their record and, as far as they have a place,
-    ``placed`` by the day of arrival; the ``assigned`` ones; and where the replay
-    stands: ``free`` times of the servers and the ``frontier``."""
+    """``jobs`` by the day of their record and, as far as their place was still open
+    when they came, ``placed`` by the day of arrival; the ``assigned`` ones; and where
+    the replay stands: ``free`` times of the servers and the ``frontier``."""
     return {"jobs": _by_day(spark, f"{sink}/jobs", PLACED_SCHEMA),
             "placed": _by_day(spark, f"{sink}/placed", PLACED_SCHEMA, "arrival_us"),
             "free": BucketedTable(spark, f"{sink}/free", FREE_SCHEMA, F.expr("queue_id DIV 100000")),
@@ -223,6 +223,8 @@ def _land_assignments(batch: DataFrame, batch_id: int, sink: str, servers: int,
     the replay as jobs ahead of all others, one per server, that keep it busy
     until then; so a busy queue is split across tasks like any replay.  A new
     job from before the last frontier has lost its place and is only kept.
+    Jobs that are final at once are replayed as they come; only the others are
+    stored to wait for a later frontier.
 
     Everything is worked out from the tables as the previous batch left them, so
     a batch that was stopped between two tables is completed by its rerun.
@@ -245,10 +247,10 @@ def _land_assignments(batch: DataFrame, batch_id: int, sink: str, servers: int,
     replayed = None
     try:
         tables["jobs"].extend(new, batch_id)
-        tables["placed"].extend(new.where("placed"), batch_id)
+        tables["placed"].extend(new.where(F.col("placed") & (F.col("arrival_us") >= frontier)), batch_id)
         free, assigned = (spark.createDataFrame([], schema) for schema in (FREE_SCHEMA, ASSIGN_SCHEMA))
         if frontier > settled:
-            due = (tables["placed"].read(batch_id, since=settled // DAY_US)
+            due = (tables["placed"].read(batch_id - 1, since=settled // DAY_US).unionByName(new.where("placed"))
                    .where((F.col("arrival_us") >= settled) & (F.col("arrival_us") < frontier)))
             busy = tables["free"].read(batch_id - 1).select(
                 "queue_id", (F.col("server") - servers - 1).cast("long").alias("job_id"),
